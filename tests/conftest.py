@@ -7,6 +7,7 @@ import os
 import tempfile
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
@@ -56,6 +57,8 @@ def duck_rows(sql: str, data_dir: str) -> list[tuple]:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
