@@ -1,6 +1,5 @@
 """Profiles agree with SQL on DuckDB, or with a brute-force pandas computation."""
 
-import math
 
 import numpy as np
 import pandas as pd
