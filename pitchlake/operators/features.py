@@ -145,8 +145,8 @@ def feature_pipeline(spec: FeatureSpec, unseen_as_extra: bool = False) -> Pipeli
 
     Stages: parse ratings; position indicators; fill categorical gaps with
     the mode; fill numeric gaps with the mean (integer columns take the
-    truncated mean); index nominal columns by falling frequency (ties
-    alphabetical) and one-hot encode them; index the ordinal column;
+    truncated mean); index nominal and ordinal columns by falling frequency
+    (ties alphabetical) and one-hot encode the nominal ones;
     assemble continuous, indicator, ordinal and one-hot parts in that order;
     divide by the sample standard deviation without centring; rename the
     label to ``outcome`` and keep the key columns.
@@ -170,13 +170,12 @@ def feature_pipeline(spec: FeatureSpec, unseen_as_extra: bool = False) -> Pipeli
         TokenIndicators(inputCol=spec.multi_valued, tokens=list(spec.tokens), prefix="Position_"),
         ModeImputer(inputCols=mode_cols),
         Imputer(strategy="mean", inputCols=imputed, outputCols=imputed),
-        StringIndexer(inputCols=list(spec.nominal), outputCols=index_cols, stringOrderType="frequencyDesc",
+        # One indexer for all categorical columns: one pass over the data fits every vocabulary.
+        StringIndexer(inputCols=categorical, outputCols=index_cols + ordinal_index, stringOrderType="frequencyDesc",
                       handleInvalid=handle),
         # With kept unseen categories the indexer's k+1-th index is the unseen one; dropping the
         # last category turns it into all zeros and leaves k positions.
         OneHotEncoder(inputCols=index_cols, outputCols=onehot_cols, dropLast=True, handleInvalid="error"),
-        StringIndexer(inputCols=list(spec.ordinal), outputCols=ordinal_index, stringOrderType="frequencyDesc",
-                      handleInvalid=handle),
         VectorAssembler(inputCols=assembled, outputCol=UNSCALED, handleInvalid="error"),
         StandardScaler(inputCol=UNSCALED, outputCol=FEATURES, withMean=False, withStd=True),
         ColumnRenamer(mapping=json.dumps({spec.label: LABEL_OUT})),
@@ -206,8 +205,8 @@ def feature_names(model: PipelineModel, spec: FeatureSpec) -> list[str]:
     Continuous column names, ``Position_<token>``, ``<ordinal>_index`` and
     ``<column>_onehot=<category>``, read from the fitted indexers' labels.
     """
-    indexers = [s for s in model.stages if s.__class__.__name__ == "StringIndexerModel"]
-    nominal_labels = indexers[0].labelsArray
+    indexer = next(s for s in model.stages if s.__class__.__name__ == "StringIndexerModel")
+    nominal_labels = indexer.labelsArray[: len(spec.nominal)]
     encoder = next(s for s in model.stages if s.__class__.__name__ == "OneHotEncoderModel")
     sizes = encoder.categorySizes
     names = list(spec.continuous) + list(spec.indicator_columns) + [f"{c}_index" for c in spec.ordinal]

@@ -36,12 +36,16 @@ def null_counts(df: DataFrame, by: Sequence[str] = (), columns: Sequence[str] |
     NaN and empty text are values, not nulls.
     """
     cols = list(columns) if columns is not None else [c for c in df.columns if c not in by]
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(cols)
-    ]
+    # count(col) skips only NULL, so rows minus it is the null count; a plain
+    # count per column keeps the generated aggregation code small.
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count(F.col(c)).alias(f"_set_{i}") for i, c in enumerate(cols)]
     wide = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     entries = [
-        F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("n_rows"), F.col(f"_null_{i}").alias("n_null"))
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col("_rows").alias("n_rows"),
+            (F.col("_rows") - F.col(f"_set_{i}")).alias("n_null"),
+        )
         for i, c in enumerate(cols)
     ]
     return _long_form(wide, list(by), entries)
