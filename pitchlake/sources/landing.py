@@ -157,7 +157,7 @@ def read_snapshot_csvs(
     error too.
     """
     files = list_landing(spark, folder)
-    bad = [f.name for f in files if f.name.endswith(".csv") and f.name.startswith("players") and not SNAPSHOT_NAME.match(f.name)]
+    bad = [f.name for f in files if f.name.endswith(".csv") and not SNAPSHOT_NAME.match(f.name)]
     if bad:
         raise ValueError(f"unexpected snapshot file names: {bad}")
     by_header: dict[str, list[str]] = {}
