@@ -22,12 +22,12 @@ from pitchlake.functions.columns import snapshot_year
 SNAPSHOT_NAME = re.compile(r"^players_(\d{2})\.csv$")
 
 # Options that make a CSV copy read back exactly: quotes doubled inside
-# quoted fields, no trimming, records may span lines, microsecond timestamps.
+# quoted fields, no trimming, microsecond timestamps. Whether records may span
+# lines is chosen per read (see ``_csv_reader``).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -143,7 +143,7 @@ def _ddl_name(name: str) -> str:
 
 
 def read_snapshot_csvs(
-    spark: SparkSession, folder: str, schema: T.StructType, file_col: str = "source_file"
+    spark: SparkSession, folder: str, schema: T.StructType, file_col: str = "source_file", multi_line: bool = False
 ) -> DataFrame:
     """Every accepted ``players_YY.csv`` in ``folder`` as one DataFrame.
 
@@ -154,7 +154,8 @@ def read_snapshot_csvs(
     file with reordered columns loads the same values. A CSV named like a
     snapshot but not exactly ``players_YY.csv`` is an error; other files are
     ignored. A header naming unknown columns or lacking known ones is an
-    error too.
+    error too. Large yearly files are split across tasks unless
+    ``multi_line`` says that quoted values may hold line breaks.
     """
     files = list_landing(spark, folder)
     bad = [f.name for f in files if f.name.endswith(".csv") and not SNAPSHOT_NAME.match(f.name)]
@@ -173,7 +174,7 @@ def read_snapshot_csvs(
         if sorted(names) != sorted(fields):
             raise ValueError(f"header of {paths} does not name the snapshot columns")
         layout = T.StructType([fields[n] for n in names])
-        part = _restore_empty(_csv_reader(spark, layout).csv(paths))
+        part = _restore_empty(_csv_reader(spark, layout, multi_line).csv(paths))
         part = part.withColumns(
             {file_col: F.col("_metadata.file_name"), "year": snapshot_year(F.col("_metadata.file_name"))}
         )
@@ -185,7 +186,8 @@ def read_snapshot_csvs(
 
 
 def load_snapshots(
-    spark: SparkSession, folder: str, schema: T.StructType, store_path: str, id_col: str = "id"
+    spark: SparkSession, folder: str, schema: T.StructType, store_path: str, id_col: str = "id",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Combine the yearly files into one stored table with ``year`` and a unique 64-bit ``id``.
 
@@ -194,13 +196,16 @@ def load_snapshots(
     recomputed. The table is stored as Parquet partitioned by year, so
     year filters prune whole folders.
     """
-    rows = read_snapshot_csvs(spark, folder, schema).withColumn(id_col, F.monotonically_increasing_id())
+    rows = read_snapshot_csvs(spark, folder, schema, multi_line=multi_line).withColumn(
+        id_col, F.monotonically_increasing_id()
+    )
     rows.write.mode("overwrite").partitionBy("year").parquet(store_path)
     return spark.read.parquet(store_path)
 
 
 def materialize_snapshots(
-    spark: SparkSession, folder: str, schema: T.StructType, store_path: str, refresh: bool = False
+    spark: SparkSession, folder: str, schema: T.StructType, store_path: str, refresh: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The stored combined table, built only when no complete copy exists.
 
@@ -212,7 +217,7 @@ def materialize_snapshots(
     """
     if not refresh and exists(spark, f"{store_path.rstrip('/')}/_SUCCESS"):
         return spark.read.parquet(store_path)
-    return load_snapshots(spark, folder, schema, store_path)
+    return load_snapshots(spark, folder, schema, store_path, multi_line=multi_line)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -229,8 +234,20 @@ def write_csv(df: DataFrame, path: str) -> None:
 QUOTED_EMPTY = "\u0000empty\u0000"
 
 
-def _csv_reader(spark: SparkSession, schema: T.StructType):
-    return spark.read.options(**CSV_OPTIONS).option("emptyValue", QUOTED_EMPTY).option("enforceSchema", "false").schema(schema)
+def _csv_reader(spark: SparkSession, schema: T.StructType, multi_line: bool):
+    """CSV reader with the round-trip options.
+
+    ``multi_line`` lets quoted values hold line breaks, but then a file can
+    only be read whole by one task; without it Spark splits large files
+    across tasks.
+    """
+    return (
+        spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", str(multi_line).lower())
+        .option("emptyValue", QUOTED_EMPTY)
+        .option("enforceSchema", "false")
+        .schema(schema)
+    )
 
 
 def _restore_empty(df: DataFrame) -> DataFrame:
@@ -242,6 +259,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` with the given schema.
 
     NULL was written as an empty field and the empty string as "", and the
-    two read back apart.
+    two read back apart. Values may span lines; the folder holds one file
+    per writing task, so the read stays parallel across files.
     """
-    return _restore_empty(_csv_reader(spark, schema).csv(path))
+    return _restore_empty(_csv_reader(spark, schema, multi_line=True).csv(path))

@@ -102,8 +102,17 @@ def _club_delta_fn(counts: Callable[[pd.DataFrame], pd.Series]):
     """Per key: emit -1 for the club of a superseded version and +1 for the new one."""
 
     def update(key, batches, state: GroupState):
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.loc[[rows["loaded_us"].idxmax()]]
+        # Keep only the newest row while the key's rows stream past, so memory stays at one
+        # Arrow batch even when a key arrives with very many copies.
+        newest = None
+        for batch in batches:
+            if len(batch) == 0:
+                continue
+            top = batch.loc[[batch["loaded_us"].idxmax()]]
+            if newest is None or top["loaded_us"].iloc[0] > newest["loaded_us"].iloc[0]:
+                newest = top
+        if newest is None:
+            return iter([])
         loaded, year, club_id, club_name = (_plain(newest[c].iloc[0]) for c in ("loaded_us", "year", "club_team_id", "club_name"))
         out = []
         if state.exists:

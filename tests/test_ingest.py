@@ -61,7 +61,7 @@ def _landing(spark, root):
 def test_load_aligns_columns_by_name(spark, tmp_path):
     folder = _landing(spark, str(tmp_path))
     (tmp_path / "landing" / "notes.txt").write_text("not a snapshot\n")
-    out = landing.load_snapshots(spark, folder, SCHEMA, str(tmp_path / "store"))
+    out = landing.load_snapshots(spark, folder, SCHEMA, str(tmp_path / "store"), multi_line=True)
     got = sorted((r.year, r.player_id, r.long_name, r.height_cm, r.weight_kg, r.value_eur, r.loaded_at)
                  for r in out.collect())
     want = sorted((y, *r[:5], r[5]) for y in (15, 19) for r in ROWS)
@@ -74,17 +74,17 @@ def test_bad_snapshot_name_is_an_error(spark, tmp_path):
     folder = _landing(spark, str(tmp_path))
     (tmp_path / "landing" / "players_2021.csv").write_text("x\n")
     with pytest.raises(ValueError):
-        landing.read_snapshot_csvs(spark, folder, SCHEMA)
+        landing.read_snapshot_csvs(spark, folder, SCHEMA, multi_line=True)
 
 
 def test_materialize_reuses_complete_copy_and_rebuilds_incomplete(spark, tmp_path):
     folder = _landing(spark, str(tmp_path))
     store = str(tmp_path / "store")
-    first = sorted(map(tuple, landing.materialize_snapshots(spark, folder, SCHEMA, store).collect()))
-    again = sorted(map(tuple, landing.materialize_snapshots(spark, folder, SCHEMA, store).collect()))
+    first = sorted(map(tuple, landing.materialize_snapshots(spark, folder, SCHEMA, store, multi_line=True).collect()))
+    again = sorted(map(tuple, landing.materialize_snapshots(spark, folder, SCHEMA, store, multi_line=True).collect()))
     assert first == again
     (tmp_path / "store" / "_SUCCESS").unlink()  # as if a run had stopped before committing
-    rebuilt = landing.materialize_snapshots(spark, folder, SCHEMA, store)
+    rebuilt = landing.materialize_snapshots(spark, folder, SCHEMA, store, multi_line=True)
     assert rebuilt.count() == len(first)
     assert (tmp_path / "store" / "_SUCCESS").exists()
 
@@ -102,3 +102,18 @@ def test_header_check_verdicts(spark):
     )
     got = {r.file_path: (r.n_columns, r.missing, r.extra, r.verdict) for r in landing.header_check(files, ["x", "y", "z"]).collect()}
     assert got == {"a": (3, 0, 0, "exact"), "b": (3, 0, 0, "reordered"), "c": (2, 1, 0, "mismatch"), "d": (4, 0, 1, "mismatch")}
+
+
+def test_split_reads_of_single_line_files(spark, tmp_path):
+    single_line = [r for r in ROWS if r[1] is None or "\n" not in r[1]]
+    df = spark.createDataFrame(single_line, SCHEMA)
+    folder = str(tmp_path / "landing")
+    landing.write_csv(df.coalesce(1), str(tmp_path / "staging"))
+    fs, _ = landing._fs(spark, str(tmp_path))
+    jvm = spark.sparkContext._jvm
+    part = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(str(tmp_path / "staging")))
+            if s.getPath().getName().startswith("part-")][0]
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
+    fs.rename(part, jvm.org.apache.hadoop.fs.Path(f"{folder}/players_16.csv"))
+    got = landing.read_snapshot_csvs(spark, folder, SCHEMA).drop("source_file", "year")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(single_line, key=str)
