@@ -85,15 +85,15 @@ def merge_snapshot_updates(
     A later version replaces the stored one, a new player-year is
     inserted, and merging the same rows a second time stores nothing new.
     The table is a change-set table (``sources.changes``): each merge adds
-    one batch holding only the rows it inserts or replaces.
+    one batch holding only the rows it inserts or replaces, in one folder per
+    snapshot file, and reads only the folders of the files it touches.
     """
     raw = player_snapshots(spark, data_dir)
     path = table_path or fresh_path(spark, "current_table")
     before = raw.filter(F.col(VERSION_COLUMN) < F.lit(cut).cast("timestamp"))
     since = raw.filter(F.col(VERSION_COLUMN) >= F.lit(cut).cast("timestamp"))
-    changes.upsert(spark, path, before, KEY, VERSION_COLUMN)
-    changes.upsert(spark, path, since, KEY, VERSION_COLUMN)
-    changes.upsert(spark, path, since, KEY, VERSION_COLUMN)
+    for rows in (before, since, since):
+        changes.upsert(spark, path, rows, KEY, VERSION_COLUMN, partition_col="source_file")
     return changes.read_latest(spark, path, KEY, VERSION_COLUMN).select(*CURRENT_COLUMNS)
 
 

@@ -20,8 +20,12 @@ from pitchlake.operators.dedup import current_rows
 CHANGES = "changes"
 
 
-def write_change_set(df: DataFrame, path: str, batch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{CHANGES}/batch={batch}")
+def write_change_set(df: DataFrame, path: str, batch: int, partition_by: Sequence[str] = ()) -> None:
+    """Store one batch; ``partition_by`` lays it out in folders so readers can skip whole parts."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/{CHANGES}/batch={batch}")
 
 
 def read_change_sets(spark: SparkSession, path: str) -> DataFrame:
@@ -47,23 +51,38 @@ def next_batch(spark: SparkSession, path: str) -> int:
 
 
 def upsert(
-    spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str], version: str, batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    key: Sequence[str],
+    version: str,
+    batch: int | None = None,
+    partition_col: str | None = None,
 ) -> int:
     """Merge ``updates`` into the table at ``path``; return the batch number written.
 
     Within the updates only the newest row per key counts. It is stored when
     the key is new or its version is later than the stored one, so merging
     the same rows again stores nothing new. Only the key and version columns
-    of the stored table are read to decide.
+    of the stored table are read to decide. With ``partition_col`` (a key
+    column such as the snapshot file), change sets are stored in one folder
+    per value and a merge reads only the folders of the values its updates
+    hold; those few distinct values are the only thing read on the driver.
     """
     batch = next_batch(spark, path) if batch is None else batch
     latest = current_rows(updates, key, version, add_year=False)
+    parts = (partition_col,) if partition_col else ()
     if batch == 0:
-        write_change_set(latest, path, batch)
+        write_change_set(latest, path, batch, parts)
         return batch
-    stored = read_latest(spark, path, key, version, add_year=False).select(*key, F.col(version).alias("_stored"))
+    stored = read_change_sets(spark, path).drop("batch")
+    if partition_col:
+        touched = [r[0] for r in latest.select(partition_col).distinct().collect()]
+        stored = stored.filter(F.col(partition_col).isin(touched))
+    stored = current_rows(stored.select(*key, version), key, version, add_year=False)
+    stored = stored.select(*key, F.col(version).alias("_stored"))
     newer = latest.join(stored, list(key), "left").filter(
         F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
     ).drop("_stored")
-    write_change_set(newer.select(*latest.columns), path, batch)
+    write_change_set(newer.select(*latest.columns), path, batch, parts)
     return batch
