@@ -163,28 +163,29 @@ def narrow_numeric_types(df: DataFrame) -> DataFrame:
     aggs = []
     for i, (c, t) in enumerate(cols):
         col = F.col(c)
-        if isinstance(t, FRACTIONAL):
-            not_whole = count_where(F.isnan(col) | (F.abs(col) == float("inf")) | (col != F.floor(col)))
-            not_float = count_where(~F.isnan(col) & (col.cast("float").cast("double") != col))
-        else:
-            not_whole = F.lit(0).cast("bigint")
-            not_float = count_where(col.cast("float").cast(t) != col)
         aggs += [
             F.count(col).alias(f"_n_{i}"),
-            F.min(F.when(~F.isnan(col), col) if isinstance(t, FRACTIONAL) else col).cast("double").alias(f"_lo_{i}"),
-            F.max(F.when(~F.isnan(col), col) if isinstance(t, FRACTIONAL) else col).cast("double").alias(f"_hi_{i}"),
-            not_whole.alias(f"_nw_{i}"),
-            not_float.alias(f"_nf_{i}"),
+            F.min(_finite(c, t)).cast("double").alias(f"_lo_{i}"),
+            F.max(_finite(c, t)).cast("double").alias(f"_hi_{i}"),
         ]
+        if isinstance(t, FRACTIONAL):
+            # Integer columns are whole by type; only floating columns need the two checks.
+            aggs += [
+                count_where(F.isnan(col) | (F.abs(col) == float("inf")) | (col != F.floor(col))).alias(f"_nw_{i}"),
+                count_where(~F.isnan(col) & (col.cast("float").cast("double") != col)).alias(f"_nf_{i}"),
+            ]
     wide = df.agg(*aggs)
     entries = []
     for i, (c, t) in enumerate(cols):
         lo, hi = F.col(f"_lo_{i}"), F.col(f"_hi_{i}")
         choice = F.when(F.col(f"_n_{i}") == 0, F.lit(t.simpleString()))
-        whole = F.col(f"_nw_{i}") == 0
+        fractional = isinstance(t, FRACTIONAL)
+        whole = (F.col(f"_nw_{i}") == 0) if fractional else F.lit(True)
         for name, a, b in _INT_RANGES:
             choice = choice.when(whole & (lo >= float(a)) & (hi <= float(b)), F.lit(name))
-        choice = choice.when(F.col(f"_nf_{i}") == 0, F.lit("float")).otherwise(F.lit("double"))
+        if fractional:
+            choice = choice.when(F.col(f"_nf_{i}") == 0, F.lit("float"))
+        choice = choice.otherwise(F.lit("double"))
         entries.append(
             F.struct(
                 F.lit(c).alias("column_name"), F.lit(t.simpleString()).alias("source_type"), choice.alias("narrow_type")
