@@ -130,7 +130,8 @@ def feature_rows_with_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*prep.KEYS, "split", "outcome", features.FEATURES).checkpoint(eager=True)
 
 
-def _train_evaluate(rows: DataFrame, estimator, name: str, model_path: str) -> tuple[object, DataFrame]:
+def train_evaluate(rows: DataFrame, estimator, name: str, model_path: str) -> tuple[object, DataFrame]:
+    """Fit ``estimator`` on the training split, save it, and report RMSE on validation and test."""
     model = estimator.fit(rows.filter(F.col("split") == "train"))
     model.write().overwrite().save(model_path)
     scored = model.transform(rows.filter(F.col("split").isin(*HELD_OUT)))
@@ -154,14 +155,14 @@ def tree_estimator() -> DecisionTreeRegressor:
 def ridge_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2-penalised linear model on the training split; RMSE on validation and test."""
     rows = feature_rows_with_splits(spark, data_dir)
-    _, report = _train_evaluate(rows, linear_estimator(), "linear", fresh_path(spark, "linear_model"))
+    _, report = train_evaluate(rows, linear_estimator(), "linear", fresh_path(spark, "linear_model"))
     return report
 
 
 def tree_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression tree (depth 5, 32 bins, variance) on the training split; RMSE on validation and test."""
     rows = feature_rows_with_splits(spark, data_dir)
-    _, report = _train_evaluate(rows, tree_estimator(), "decision_tree", fresh_path(spark, "tree_model"))
+    _, report = train_evaluate(rows, tree_estimator(), "decision_tree", fresh_path(spark, "tree_model"))
     return report
 
 

@@ -12,8 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.functions.columns import unit_hash
-from pitchlake.operators import cleaning, features
+from pitchlake.operators import cleaning, features, sampling
 from pitchlake.operators.dedup import current_rows
 from pitchlake.plans.profiles import spec_rows
 from pitchlake.plans.roster import CURRENT_ROWS_SQL
@@ -178,20 +177,14 @@ FROM cur
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int = SEED, keys=KEYS, salt: str = "sample") -> DataFrame:
     """Rows whose keyed hash falls below ``fraction``: the same rows on any layout or retry."""
-    return df.filter(unit_hash(f"{salt}:{seed}", *keys) < fraction)
+    return sampling.sample_rows(df, fraction, seed, keys, salt)
 
 
 def assign_splits(
     df: DataFrame, weights=(0.6, 0.2, 0.2), names=("train", "validation", "test"), seed: int = SEED, keys=KEYS
 ) -> DataFrame:
     """Add ``split`` from a keyed hash: cumulative weight bands, independent of partitioning."""
-    u = unit_hash(f"split:{seed}", *keys)
-    total = float(sum(weights))
-    edge, expr = 0.0, None
-    for w, name in zip(weights[:-1], names[:-1]):
-        edge += w / total
-        expr = F.when(u < edge, name) if expr is None else expr.when(u < edge, name)
-    return df.withColumn("split", expr.otherwise(names[-1]))
+    return sampling.split_rows(df, weights, seed, keys, names)
 
 
 def sample_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,3 +159,16 @@ def test_train_fitted_features(spark):
         cats[c] = train[c].dropna().nunique()
     assert widths == {96 + sum(cats.values())}
     assert {r.split for r in rows} == {"train", "validation", "test"}
+
+
+def test_random_forms_partition_the_rows(spark):
+    from pitchlake.operators import sampling
+
+    df = spark.range(2000).withColumnRenamed("id", "player_id")
+    split = sampling.split_rows(df, seed=5)
+    counts = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
+    assert sum(counts.values()) == 2000 and set(counts) == {"train", "validation", "test"}
+    assert split.select("player_id").distinct().count() == 2000
+    assert 100 < sampling.sample_rows(df, 0.1, seed=5).count() < 300
+    keyed = sampling.sample_rows(df, 0.1, seed=5, keys=["player_id"])
+    assert sorted(r.player_id for r in keyed.collect()) == sorted(r.player_id for r in keyed.repartition(7).collect())
