@@ -49,7 +49,7 @@ def fresh_path(spark: SparkSession, job: str) -> str:
 def stable_path(spark: SparkSession, job: str, *parts: str) -> str:
     """A folder below the shared folder that is the same on every call.
 
-    Used by jobs whose contract is to reuse what an earlier run stored.
+    Used by jobs that reuse what an earlier run stored.
     """
     safe = [p.strip("/").replace("/", "_").replace(":", "_") for p in parts]
     return "/".join([shared_dir(spark), "pitchlake", job, *safe])
