@@ -4,6 +4,8 @@
   since the same player's previous snapshot year.
 * ``league_year_summary``: players, mean rating, mean age and mean market
   value per league and year.
+* ``club_transfers``: players whose club changed between consecutive
+  snapshots, with the club left and the club joined.
 
 Both work on the current rows. The progression window is partitioned by
 player, and a player has at most one current row per snapshot year, so no
@@ -51,3 +53,32 @@ SELECT year, league_name, COUNT(*) AS players, AVG(overall) AS mean_overall, AVG
        AVG(CASE WHEN NOT isnan(value_eur) THEN value_eur END) AS mean_value_eur
 FROM cur GROUP BY year, league_name
 """)
+
+
+def club_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-years whose club differs from the player's previous snapshot, with both clubs.
+
+    Clubs compare by id with NULL-safe equality, so joining or leaving a club
+    (a NULL id) is a change too.
+    """
+    cur = current_players(spark, data_dir).select("player_id", "year", "club_team_id", "club_name")
+    w = Window.partitionBy("player_id").orderBy("year")
+    moves = cur.select(
+        "player_id", "year",
+        F.lag("year").over(w).alias("previous_year"),
+        F.lag("club_team_id").over(w).alias("from_club_team_id"),
+        F.lag("club_name").over(w).alias("from_club_name"),
+        F.col("club_team_id").alias("to_club_team_id"),
+        F.col("club_name").alias("to_club_name"),
+    )
+    return moves.filter(F.col("previous_year").isNotNull() & ~F.col("from_club_team_id").eqNullSafe(F.col("to_club_team_id")))
+
+
+CLUB_TRANSFERS_SQL = _with_current("""
+SELECT * FROM (
+  SELECT player_id, year, lag(year) OVER w AS previous_year,
+         lag(club_team_id) OVER w AS from_club_team_id, lag(club_name) OVER w AS from_club_name,
+         club_team_id AS to_club_team_id, club_name AS to_club_name
+  FROM cur WINDOW w AS (PARTITION BY player_id ORDER BY year)) AS m
+WHERE previous_year IS NOT NULL AND from_club_team_id IS DISTINCT FROM to_club_team_id
+""")

@@ -8,6 +8,7 @@ from tests.conftest import assert_same_bag, duck_rows, odd_dir, sf_dir
 CASES = [
     (trends.rating_progression, trends.RATING_PROGRESSION_SQL),
     (trends.league_year_summary, trends.LEAGUE_YEAR_SUMMARY_SQL),
+    (trends.club_transfers, trends.CLUB_TRANSFERS_SQL),
 ]
 
 
