@@ -17,6 +17,7 @@ CASES = [
     (roster.top_nation_position_counts, roster.TOP_NATION_POSITION_COUNTS_SQL),
     (roster.club_year_counts, roster.CLUB_YEAR_COUNTS_SQL),
     (roster.club_name_conflicts, roster.CLUB_NAME_CONFLICTS_SQL),
+    (roster.contract_expiry_outlook, roster.CONTRACT_EXPIRY_OUTLOOK_SQL),
 ]
 
 
