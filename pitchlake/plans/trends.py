@@ -6,6 +6,8 @@
   value per league and year.
 * ``club_transfers``: players whose club changed between consecutive
   snapshots, with the club left and the club joined.
+* ``rating_potential_gap``: how far young players' potential exceeds their
+  current rating, per league and year.
 
 Both work on the current rows. The progression window is partitioned by
 player, and a player has at most one current row per snapshot year, so no
@@ -82,3 +84,22 @@ SELECT * FROM (
   FROM cur WINDOW w AS (PARTITION BY player_id ORDER BY year)) AS m
 WHERE previous_year IS NOT NULL AND from_club_team_id IS DISTINCT FROM to_club_team_id
 """)
+
+
+def rating_potential_gap(spark: SparkSession, data_dir: str, max_age_exclusive: int = 23) -> DataFrame:
+    """Per (year, league), players under 23 and their potential minus overall: exact mean, approximate quartiles.
+
+    The quartiles come from ``percentile_approx`` sketches (rank error at
+    most n / 10,000), which combine map-side like any aggregate, so a league
+    holding a large share of the rows never gathers its values in one task.
+    """
+    young = current_players(spark, data_dir).filter(F.col("age") < max_age_exclusive)
+    gap = (F.col("potential") - F.col("overall")).alias("gap")
+    q = F.percentile_approx("gap", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000)
+    agg = young.select("year", "league_name", gap).groupBy("year", "league_name").agg(
+        F.count(F.lit(1)).alias("players"), F.avg("gap").alias("mean_gap"), q.alias("_q")
+    )
+    return agg.select(
+        "year", "league_name", "players", "mean_gap",
+        F.col("_q")[0].alias("q1_gap"), F.col("_q")[1].alias("median_gap"), F.col("_q")[2].alias("q3_gap"),
+    )

@@ -17,3 +17,23 @@ CASES = [
 def test_matches_sql(spark, job, sql, where):
     d = sf_dir("0.01") if where == "sf" else odd_dir()
     assert_same_bag(job(spark, d).collect(), duck_rows(sql, d), digits=6)
+
+
+def test_rating_potential_gap_against_pandas(spark):
+    import numpy as np
+    import pandas as pd
+
+    d = sf_dir("0.01")
+    cur = pd.read_parquet(f"{d}/player_snapshots.parquet").sort_values("loaded_at", ascending=False, kind="stable")
+    cur = cur.drop_duplicates(["player_id", "source_file"])
+    cur["year"] = cur["source_file"].str.extract(r"players_(\d{2})\.csv$")[0].astype(int)
+    young = cur[cur.age < 23].assign(gap=lambda t: t.potential - t.overall, league=lambda t: t.league_name.fillna("<none>"))
+    groups = {k: g.gap.to_numpy() for k, g in young.groupby(["year", "league"])}
+    got = trends.rating_potential_gap(spark, d).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        v = groups[(r.year, r.league_name if r.league_name is not None else "<none>")]
+        assert r.players == len(v) and abs(r.mean_gap - v.mean()) < 1e-9
+        for q, val in ((0.25, r.q1_gap), (0.5, r.median_gap), (0.75, r.q3_gap)):
+            lo, hi = (v < val).sum(), (v <= val).sum()
+            assert val in set(v) and lo - 0.01 * len(v) <= q * len(v) <= hi + 0.01 * len(v) + 1
