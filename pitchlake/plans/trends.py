@@ -8,6 +8,10 @@
   snapshots, with the club left and the club joined.
 * ``rating_potential_gap``: how far young players' potential exceeds their
   current rating, per league and year.
+* ``nation_squad_strength``: the mean rating of each nation's best 23
+  players per year, ties at the cut kept.
+* ``position_rating_profile``: per position and year, the players who play
+  it and their mean rating at that position.
 
 Both work on the current rows. The progression window is partitioned by
 player, and a player has at most one current row per snapshot year, so no
@@ -19,7 +23,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitchlake.functions.columns import parse_rating
 from pitchlake.plans.roster import _with_current, current_players
+from pitchlake.presets import POSITION_TOKENS, RATING_COLUMNS
 
 
 def rating_progression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +109,63 @@ def rating_potential_gap(spark: SparkSession, data_dir: str, max_age_exclusive:
         "year", "league_name", "players", "mean_gap",
         F.col("_q")[0].alias("q1_gap"), F.col("_q")[1].alias("median_gap"), F.col("_q")[2].alias("q3_gap"),
     )
+
+
+def nation_squad_strength(spark: SparkSession, data_dir: str, squad: int = 23) -> DataFrame:
+    """Per (nationality, year), the mean overall of its ``squad`` best-rated players, ties at the cut kept.
+
+    ``rank() <= squad`` over each nation-year lets Spark keep at most the
+    squad (plus ties) per group in every map task before the shuffle, so a
+    nation with a large share of the players costs no more than a small one.
+    """
+    cur = current_players(spark, data_dir).select("nationality_id", "nationality_name", "year", "overall")
+    w = Window.partitionBy("nationality_id", "year").orderBy(F.col("overall").desc())
+    best = cur.withColumn("_r", F.rank().over(w)).filter(F.col("_r") <= squad)
+    return best.groupBy("nationality_id", "year").agg(
+        F.min("nationality_name").alias("nationality_name"),
+        F.count(F.lit(1)).alias("squad_players"),
+        F.avg("overall").alias("mean_overall"),
+    )
+
+
+NATION_SQUAD_STRENGTH_SQL = _with_current("""
+SELECT nationality_id, year, MIN(nationality_name) AS nationality_name, COUNT(*) AS squad_players,
+       AVG(overall) AS mean_overall
+FROM (SELECT *, rank() OVER (PARTITION BY nationality_id, year ORDER BY overall DESC) AS r FROM cur) AS t
+WHERE r <= 23 GROUP BY nationality_id, year
+""")
+
+
+def position_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (position token, year): players listing the position and their mean parsed rating there.
+
+    A row's tokens are exploded once; each token picks its own rating
+    column (``ST`` reads ``st``) from a map of the parsed ratings, and one
+    grouped aggregate combines the rest map-side.
+    """
+    wanted = [t for t in POSITION_TOKENS if t.lower() in RATING_COLUMNS]
+    cur = current_players(spark, data_dir)
+    ratings = F.create_map(*[x for t in wanted for x in (F.lit(t), parse_rating(t.lower()))])
+    tokens = F.array_distinct(F.split(F.col("player_positions"), ", "))
+    rows = cur.filter(F.col("player_positions").isNotNull()).select(
+        "year", F.explode(tokens).alias("position"), ratings.alias("_ratings")
+    ).filter(F.col("position").isin(wanted))
+    return rows.groupBy("position", "year").agg(
+        F.count(F.lit(1)).alias("players"), F.avg(F.element_at("_ratings", F.col("position"))).alias("mean_rating")
+    )
+
+
+def _sql_token_rating(t: str) -> str:
+    part = f"regexp_split_to_array({t.lower()}, '[+-]')[1]"
+    return f"WHEN '{t}' THEN CASE WHEN regexp_full_match({part}, '[0-9]+') THEN TRY_CAST({part} AS INTEGER) END"
+
+
+POSITION_RATING_PROFILE_SQL = _with_current(f"""
+, exploded AS (
+  SELECT *, unnest(list_distinct(string_split(player_positions, ', '))) AS position
+  FROM cur WHERE player_positions IS NOT NULL)
+SELECT position, year, COUNT(*) AS players,
+       AVG(CASE position {" ".join(_sql_token_rating(t) for t in POSITION_TOKENS)} END) AS mean_rating
+FROM exploded WHERE position IN ({", ".join(f"'{t}'" for t in POSITION_TOKENS)})
+GROUP BY position, year
+""")

@@ -14,7 +14,8 @@ RELATIONAL = [
     profiles.null_profile_by_year, profiles.column_modes, profiles.snapshot_year_counts,
     profiles.duplicate_key_report, profiles.latest_snapshot_rows, profiles.position_vocabulary,
     preparation.parse_ratings, preparation.position_indicators, preparation.split_assignments,
-    trends.rating_progression, trends.league_year_summary,
+    trends.rating_progression, trends.league_year_summary, trends.club_transfers,
+    trends.nation_squad_strength, trends.position_rating_profile, roster.contract_expiry_outlook,
 ]
 
 
@@ -38,3 +39,8 @@ def test_scan_reads_only_needed_columns(spark):
     plan = plan_of(roster.expiring_contracts(spark, sf_dir("0.01")))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "club_contract_valid_until" in scan and "long_name" not in scan and "player_traits" not in scan
+
+
+def test_squad_rank_limits_each_nation_before_the_shuffle(spark):
+    plan = plan_of(trends.nation_squad_strength(spark, sf_dir("0.01")))
+    assert plan.count("WindowGroupLimit") >= 4  # partial and final, for the dedup and for the squad rank

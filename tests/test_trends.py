@@ -9,6 +9,8 @@ CASES = [
     (trends.rating_progression, trends.RATING_PROGRESSION_SQL),
     (trends.league_year_summary, trends.LEAGUE_YEAR_SUMMARY_SQL),
     (trends.club_transfers, trends.CLUB_TRANSFERS_SQL),
+    (trends.nation_squad_strength, trends.NATION_SQUAD_STRENGTH_SQL),
+    (trends.position_rating_profile, trends.POSITION_RATING_PROFILE_SQL),
 ]
 
 
