@@ -31,8 +31,6 @@ def test_matches_sql(spark, job, sql, where):
 
 
 def test_rating_parser_edge_cases(spark):
-    from pyspark.sql import functions as F
-
     from pitchlake.functions.columns import parse_rating
 
     texts = ["89+3", "60-1", "75.0", "NA", "", "-5", "+5", None, "007", "88"]

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from pitchlake.plans import streams
 from pitchlake.sources import changes

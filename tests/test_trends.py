@@ -22,7 +22,6 @@ def test_matches_sql(spark, job, sql, where):
 
 
 def test_rating_potential_gap_against_pandas(spark):
-    import numpy as np
     import pandas as pd
 
     d = sf_dir("0.01")
