@@ -12,6 +12,8 @@
   players per year, ties at the cut kept.
 * ``position_rating_profile``: per position and year, the players who play
   it and their mean rating at that position.
+* ``loan_network``: per lending club and year, how many players it has out
+  on loan at each borrowing club.
 
 Both work on the current rows. The progression window is partitioned by
 player, and a player has at most one current row per snapshot year, so no
@@ -169,3 +171,16 @@ SELECT position, year, COUNT(*) AS players,
 FROM exploded WHERE position IN ({", ".join(f"'{t}'" for t in POSITION_TOKENS)})
 GROUP BY position, year
 """)
+
+
+def loan_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(year, lending club name, borrowing club id and name, players) over current rows on loan."""
+    cur = current_players(spark, data_dir).filter(F.col("club_loaned_from").isNotNull())
+    return cur.groupBy("year", "club_loaned_from", "club_team_id", "club_name").agg(F.count(F.lit(1)).alias("players"))
+
+
+LOAN_NETWORK_SQL = _with_current("""
+SELECT year, club_loaned_from, club_team_id, club_name, COUNT(*) AS players
+FROM cur WHERE club_loaned_from IS NOT NULL
+GROUP BY year, club_loaned_from, club_team_id, club_name
+""")

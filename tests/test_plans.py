@@ -15,7 +15,7 @@ RELATIONAL = [
     profiles.duplicate_key_report, profiles.latest_snapshot_rows, profiles.position_vocabulary,
     preparation.parse_ratings, preparation.position_indicators, preparation.split_assignments,
     trends.rating_progression, trends.league_year_summary, trends.club_transfers,
-    trends.nation_squad_strength, trends.position_rating_profile, roster.contract_expiry_outlook,
+    trends.nation_squad_strength, trends.position_rating_profile, roster.contract_expiry_outlook, trends.loan_network,
 ]
 
 

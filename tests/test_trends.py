@@ -11,6 +11,7 @@ CASES = [
     (trends.club_transfers, trends.CLUB_TRANSFERS_SQL),
     (trends.nation_squad_strength, trends.NATION_SQUAD_STRENGTH_SQL),
     (trends.position_rating_profile, trends.POSITION_RATING_PROFILE_SQL),
+    (trends.loan_network, trends.LOAN_NETWORK_SQL),
 ]
 
 
