@@ -14,6 +14,8 @@
   it and their mean rating at that position.
 * ``loan_network``: per lending club and year, how many players it has out
   on loan at each borrowing club.
+* ``wage_value_outliers``: players whose wage is unusually high or low for
+  their market value, judged within their league and year.
 
 Both work on the current rows. The progression window is partitioned by
 player, and a player has at most one current row per snapshot year, so no
@@ -184,3 +186,23 @@ SELECT year, club_loaned_from, club_team_id, club_name, COUNT(*) AS players
 FROM cur WHERE club_loaned_from IS NOT NULL
 GROUP BY year, club_loaned_from, club_team_id, club_name
 """)
+
+
+def wage_value_outliers(spark: SparkSession, data_dir: str, low: float = 0.01, high: float = 0.99) -> DataFrame:
+    """Players whose wage / market value ratio lies outside their league-year's approximate [low, high] quantile band.
+
+    The band per (year, league) comes from a ``percentile_approx`` sketch
+    (rank error at most n / 10,000). The band table has one row per league and
+    year, a fixed set, and is joined back null-safely on the league.
+    """
+    cur = current_players(spark, data_dir)
+    valued = cur.filter((F.col("value_eur") > 0) & F.col("wage_eur").isNotNull() & ~F.isnan("wage_eur"))
+    rows = valued.select("player_id", "year", "league_name", (F.col("wage_eur") / F.col("value_eur")).alias("ratio"))
+    q = F.percentile_approx("ratio", F.array(F.lit(low), F.lit(high)), 10_000)
+    bands = rows.groupBy("year", "league_name").agg(q.alias("_q")).select(
+        F.col("year").alias("_year"), F.col("league_name").alias("_league"),
+        F.col("_q")[0].alias("low_ratio"), F.col("_q")[1].alias("high_ratio"),
+    )
+    joined = rows.join(bands, (rows.year == bands._year) & rows.league_name.eqNullSafe(bands._league))
+    outside = joined.filter((F.col("ratio") < F.col("low_ratio")) | (F.col("ratio") > F.col("high_ratio")))
+    return outside.select("player_id", "year", "league_name", "ratio", "low_ratio", "high_ratio")
