@@ -16,6 +16,7 @@ Defined cases: a null text or one without letters is "und" with score 0.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -195,12 +196,24 @@ class Scorer:
         return np.array([self.known[np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))].sum(axis=0) for words in split])
 
 
+SCORERS: dict[str, Scorer] = {}  # of this worker process, by model; it keeps the latest
+
+
+def shared_scorer(name: str, model: Model) -> Scorer:
+    """One scorer for all tasks of a job that a worker process runs."""
+    if name not in SCORERS:
+        SCORERS.clear()
+        SCORERS[name] = Scorer(model)
+    return SCORERS[name]
+
+
 def predict(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id, the most probable language and its probability for every whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the vocabulary
+    name = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value)
+        scorer = shared_scorer(name, shared.value)
         names = np.array([*scorer.model.languages, UNKNOWN])
         for batch in batches:
             for part in slices(batch, 1):

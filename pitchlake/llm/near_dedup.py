@@ -10,9 +10,11 @@ thrown as are needed to fill all coordinates, which makes the work proportional
 the size of the text plus the length of the signature.
 
 Texts that agree in all coordinates of a band meet in a bucket. In a bucket every
-text is compared with two of the others, picked anew for each band, so the work
-grows with the bucket and not with its square. Where after that a bucket still holds
-texts of several groups, all pairs across groups are compared. Comparisons are exact,
+text is compared with two others: the one that meets most texts in all its buckets,
+and one picked anew for each band. So the work grows with the bucket and not with its
+square. Where after that a bucket still holds
+texts of several groups, all pairs across groups are compared; in a large bucket that
+happens in blocks, within tasks, and only similar pairs leave them. Comparisons are exact,
 on the sets. Equal texts count once throughout.
 
 Defined cases: texts of fewer than five words are one element; a text without words
@@ -35,6 +37,9 @@ from pitchlake.llm.words import Words, mix, slices, split_words, text_bytes
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
+SMALL_BUCKET = 16
+BLOCK = 1000
+MATRIX_COLUMNS = 4096
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -130,29 +135,68 @@ def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(fit).filter(both >= least * (F.size("_x") + F.size("_y") - both)).select("a", "b")
 
 
+def block_links(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Similar pairs (a, b) with different labels within each large bucket of ``members``.
+
+    The texts of a bucket are split into blocks of bounded size and any two blocks meet in a task, which
+    counts common elements of all their pairs as a matrix product; only similar pairs leave it.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        key, label = (table.column(c).to_numpy() for c in ("key", "label"))
+        lists = table.column("elements").combine_chunks()
+        size = np.diff(lists.offsets.to_numpy())
+        owner = np.repeat(np.arange(len(key)), size)
+        _, element, texts = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        on = texts[element] > 1
+        owner, element = owner[on], (np.cumsum(texts > 1) - 1)[element[on]]
+        both = np.zeros((len(key), len(key)), dtype=np.float32)
+        for at in range(0, int(element.max(initial=-1)) + 1, MATRIX_COLUMNS):
+            part = (element >= at) & (element < at + MATRIX_COLUMNS)
+            holds = np.zeros((len(key), MATRIX_COLUMNS), dtype=np.float32)
+            holds[owner[part], element[part] - at] = 1
+            both += holds @ holds.T
+        x, y = np.nonzero(both >= least * (size[:, None] + size[None, :] - both) - 1e-3)
+        on = label[x] < label[y]
+        x, y = key[x[on]], key[y[on]]
+        return pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y)})
+
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = members.join(sets, "key").withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int"))
+    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    places = ["band", "bucket", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")]
+    return dealt.groupBy(*places).applyInArrow(compare, "a bigint, b bigint").distinct()
+
+
 def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """(id, key, group_id, group_size, kept) for every row; exactly one row of a group is kept."""
     rows = sketch(docs, id_col, text_col).checkpoint()
     buckets = rows.filter("key is not null").select("key", F.posexplode("bands").alias("band", "bucket")).distinct()
-    spread = F.struct(F.xxhash64("key", "band").alias("h"), F.col("key").alias("k"))
-    picked = buckets.groupBy("band", "bucket").agg(F.min(spread)["k"].alias("low"), F.max(spread)["k"].alias("high")).filter("low != high")
-    shared = buckets.join(picked, ["band", "bucket"]).checkpoint()  # only buckets with several texts
+    several = buckets.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = buckets.join(several, ["band", "bucket"]).checkpoint()
+    # what the others were copied from meets more of them than they meet each other
+    met = shared.groupBy("key").agg(F.sum("n").alias("met"))
+    hub, other = F.struct("met", "key"), F.struct(F.xxhash64("key", "band").alias("h"), "key")
+    picked = shared.join(met, "key").groupBy("band", "bucket").agg(F.max(hub)["key"].alias("hub"), F.min(other)["key"].alias("other"))
+    paired = shared.join(picked, ["band", "bucket"])
 
     def pair(x: str, y: str):
         return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
 
-    first = shared.select(*pair("key", "low")).unionByName(shared.select(*pair("key", "high"))).filter("a != b").distinct().checkpoint()
+    first = paired.select(*pair("key", "hub")).unionByName(paired.select(*pair("key", "other"))).filter("a != b").distinct().checkpoint()
     wanted = first.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     sets = rows.select("key", "elements").join(wanted, "key", "left_semi").dropDuplicates(["key"]).checkpoint()
     links = similar(first, sets, least).checkpoint()
     labels = connected_components(links)
 
-    members = shared.select("band", "bucket", "key").join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
+    members = shared.select("band", "bucket", "n", "key").join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
     mixed = members.groupBy("band", "bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x != y").select("band", "bucket")
     members = members.join(mixed, ["band", "bucket"]).checkpoint()
-    x, y = (members.select("band", "bucket", F.col("key").alias(k), F.col("label").alias(f"label_{k}")) for k in "xy")
-    across = x.join(y, ["band", "bucket"]).filter("label_x < label_y").select(*pair("x", "y")).distinct().join(first, ["a", "b"], "left_anti")
-    more = similar(across, sets, least).checkpoint()
+    x, y = (members.filter(F.col("n") <= SMALL_BUCKET).select("band", "bucket", F.col("key").alias(k), F.col("label").alias(f"label_{k}")) for k in "xy")
+    across = x.join(y, ["band", "bucket"]).filter("label_x < label_y").select(*pair("x", "y"))
+    across = across.distinct().join(first, ["a", "b"], "left_anti")
+    crowded = members.filter(F.col("n") > SMALL_BUCKET)
+    more = similar(across, sets, least).unionByName(block_links(crowded, sets, least)).checkpoint()
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm import decontaminate, exact_dedup, language_id, licenses, near_dedup, packing, quality, toxicity, warc
+from pitchlake.llm import decontaminate, exact_dedup, language_id, licenses, near_dedup, packing, quality, repeated_spans, toxicity, warc
 from pitchlake.sources.tables import fresh_path, read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -84,3 +84,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of each document."""
     found = near_dedup.find_groups(read_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "group_id", "group_size", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without byte strings that occur elsewhere too."""
+    return repeated_spans.cut_repeated(read_table(spark, data_dir, "documents")).drop("kept")
