@@ -205,6 +205,7 @@ FROM ({roster.EXPIRING_CONTRACTS_SQL}) AS a
 UNION ALL
 SELECT 'veteran_clubs', NULL, club_team_id, club_name, NULL, avg_count FROM ({roster.VETERAN_CLUBS_SQL}) AS b
 UNION ALL
-SELECT 'top_nation_position', year, NULL, NULL, nation_position, CAST(max_count AS DOUBLE)
-FROM ({roster.TOP_NATION_POSITION_COUNTS_SQL}) AS c
+SELECT 'top_nation_position', year, NULL, NULL, nation_position, CAST(COUNT(*) AS DOUBLE)
+FROM ({roster.CURRENT_ROWS_SQL}) AS c WHERE nation_position IS NOT NULL GROUP BY year, nation_position
+QUALIFY rank() OVER (PARTITION BY year ORDER BY COUNT(*) DESC) = 1
 """

@@ -144,7 +144,7 @@ def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     per_column = wide.select(F.inline(F.array(*entries)))
     keys = raw.groupBy("player_id", "source_file").agg(F.count(F.lit(1)).alias("_n"))
-    natural = keys.agg((F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("violations")).select(
+    natural = keys.agg(F.coalesce(F.sum("_n") - F.count(F.lit(1)), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit("natural_key").alias("rule"), F.lit("player_id, year").alias("column_name"), "violations"
     )
     return per_column.unionByName(natural)
@@ -251,11 +251,9 @@ FROM t GROUP BY player_id, year HAVING COUNT(*) > 1
 
 def latest_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid row per player and snapshot (the latest load), with the number of landed versions."""
-    cur = current_rows_with_versions(player_snapshots(spark, data_dir))
-    return cur.select(
-        "player_id", "year", "source_file", "loaded_at", "overall", "value_eur", "wage_eur",
-        "club_contract_valid_until", "long_name", "versions",
-    )
+    read = ["player_id", "source_file", "loaded_at", "overall", "value_eur", "wage_eur", "club_contract_valid_until", "long_name"]
+    cur = current_rows_with_versions(player_snapshots(spark, data_dir).select(*read))
+    return cur.select("player_id", "year", *read[1:], "versions")
 
 
 LATEST_SNAPSHOT_ROWS_SQL = f"""

@@ -94,7 +94,7 @@ def merge_snapshot_updates(
     since = raw.filter(F.col(VERSION_COLUMN) >= F.lit(cut).cast("timestamp"))
     for rows in (before, since, since):
         changes.upsert(spark, path, rows, KEY, VERSION_COLUMN, partition_col="source_file")
-    return changes.read_latest(spark, path, KEY, VERSION_COLUMN).select(*CURRENT_COLUMNS)
+    return changes.read_latest(spark, path, KEY, VERSION_COLUMN, schema=raw.schema).select(*CURRENT_COLUMNS)
 
 
 def club_year_players(cur: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pitchlake.operators.dedup import current_rows
 
@@ -28,14 +29,22 @@ def write_change_set(df: DataFrame, path: str, batch: int, partition_by: Sequenc
     writer.parquet(f"{path}/{CHANGES}/batch={batch}")
 
 
-def read_change_sets(spark: SparkSession, path: str) -> DataFrame:
-    """All change sets under ``path``, with their ``batch`` number."""
-    return spark.read.option("basePath", f"{path}/{CHANGES}").parquet(f"{path}/{CHANGES}/batch=*")
+def read_change_sets(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """All change sets under ``path``, with their ``batch`` number.
+
+    With ``schema`` a table whose batches have been empty so far can be read too.
+    """
+    reader = spark.read.option("basePath", f"{path}/{CHANGES}")
+    if schema:
+        reader = reader.schema(StructType([*schema.fields, StructField("batch", IntegerType())]))
+    return reader.parquet(f"{path}/{CHANGES}/batch=*")
 
 
-def read_latest(spark: SparkSession, path: str, key: Sequence[str], version: str, add_year: bool = True) -> DataFrame:
+def read_latest(
+    spark: SparkSession, path: str, key: Sequence[str], version: str, add_year: bool = True, schema: StructType | None = None
+) -> DataFrame:
     """Per key the newest stored row."""
-    return current_rows(read_change_sets(spark, path).drop("batch"), key, version, add_year=add_year)
+    return current_rows(read_change_sets(spark, path, schema).drop("batch"), key, version, add_year=add_year)
 
 
 def next_batch(spark: SparkSession, path: str) -> int:
@@ -75,7 +84,8 @@ def upsert(
     if batch == 0:
         write_change_set(latest, path, batch, parts)
         return batch
-    stored = read_change_sets(spark, path).drop("batch")
+    # Only earlier batches count: this one may have been written before and is written anew.
+    stored = read_change_sets(spark, path, updates.schema).filter(F.col("batch") < batch).drop("batch")
     if partition_col:
         touched = [r[0] for r in latest.select(partition_col).distinct().collect()]
         stored = stored.filter(F.col(partition_col).isin(touched))

@@ -44,12 +44,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, job: str) -> str:
     """A new, unused folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/pitchlake/{job}/{uuid.uuid4().hex}"
-
-
-def stable_path(spark: SparkSession, job: str, *parts: str) -> str:
-    """A folder below the shared folder that is the same on every call.
-
-    Used by jobs that reuse what an earlier run stored.
-    """
-    safe = [p.strip("/").replace("/", "_").replace(":", "_") for p in parts]
-    return "/".join([shared_dir(spark), "pitchlake", job, *safe])

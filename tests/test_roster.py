@@ -11,10 +11,7 @@ CASES = [
     (roster.expiring_contracts_by_name, roster.EXPIRING_CONTRACTS_BY_NAME_SQL),
     (roster.expiring_contracts_by_year, roster.EXPIRING_CONTRACTS_BY_YEAR_SQL),
     (roster.veteran_clubs, roster.VETERAN_CLUBS_SQL),
-    (roster.veteran_clubs_by_name, roster.VETERAN_CLUBS_BY_NAME_SQL),
     (roster.veteran_club_averages, roster.VETERAN_CLUB_AVERAGES_SQL),
-    (roster.top_nation_position, roster.TOP_NATION_POSITION_SQL),
-    (roster.top_nation_position_counts, roster.TOP_NATION_POSITION_COUNTS_SQL),
     (roster.club_year_counts, roster.CLUB_YEAR_COUNTS_SQL),
     (roster.club_name_conflicts, roster.CLUB_NAME_CONFLICTS_SQL),
     (roster.contract_expiry_outlook, roster.CONTRACT_EXPIRY_OUTLOOK_SQL),
@@ -54,3 +51,28 @@ def test_veteran_mean_skips_years_without_veterans(spark):
     df = spark.createDataFrame(rows, "club string, year int, age int").filter(F.col("age") > 27)
     (r,) = period_means(df, ["club"], "year", "m", "years").collect()
     assert (r.m, r.years) == (1.5, 2)
+
+
+@pytest.mark.parametrize("where", ["sf", "odd"])
+def test_name_and_position_questions_match_counting_in_plain_python(spark, where):
+    from collections import Counter, defaultdict
+
+    d = sf_dir("0.01") if where == "sf" else odd_dir()
+    columns = ["year", "club_name", "age", "nation_position"]
+    players = roster.current_players(spark, d).select(*columns).collect()
+
+    veterans = Counter((p.club_name, p.year) for p in players if p.age is not None and p.age > 27)
+    yearly = defaultdict(list)
+    for (club, _), n in veterans.items():
+        yearly[club].append(n)
+    means = {club: sum(ns) / len(ns) for club, ns in yearly.items()}
+    tenth = sorted(means.values(), reverse=True)[:10][-1]
+    assert_same_bag(roster.veteran_clubs_by_name(spark, d).collect(), [(c, m) for c, m in means.items() if m >= tenth])
+
+    held = defaultdict(Counter)
+    for p in players:
+        if p.nation_position is not None:
+            held[p.year][p.nation_position] += 1
+    most = [(year, position, n) for year, c in held.items() for position, n in c.items() if n == max(c.values())]
+    assert_same_bag(roster.top_nation_position_counts(spark, d).collect(), most)
+    assert_same_bag(roster.top_nation_position(spark, d).collect(), [m[:2] for m in most])

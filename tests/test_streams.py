@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 
 from pitchlake.plans import streams
 from pitchlake.sources import changes
+from tests.conftest import assert_same_bag, odd_dir
 
 SCHEMA = (
     "player_id long, overall int, value_eur double, wage_eur double, club_team_id double, club_name string, "
@@ -71,3 +73,23 @@ def test_upsert_is_idempotent(spark, tmp_path):
     assert spark.read.parquet(f"{path}/changes/batch={n}").count() == 0
     got = {r.player_id: r.overall for r in changes.read_latest(spark, path, key, version).collect()}
     assert got == {1: 71, 2: 60, 3: 65}
+
+
+def test_writing_a_batch_again_keeps_its_rows(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame(list(values), "player_id int, overall int, version int")
+
+    path, key = str(tmp_path / "table"), ["player_id"]
+    changes.upsert(spark, path, rows((1, 70, 1), (2, 60, 1)), key, "version", batch=0)
+    for _ in range(2):
+        changes.upsert(spark, path, rows((1, 71, 2), (3, 50, 2)), key, "version", batch=1)
+    got = {r.player_id: r.overall for r in changes.read_latest(spark, path, key, "version", add_year=False).collect()}
+    assert got == {1: 71, 2: 60, 3: 50}
+
+
+@pytest.mark.parametrize("cut", ["1990-01-01 00:00:00", "2021-01-01 00:00:00", "2100-01-01 00:00:00"])
+def test_merge_gives_the_current_rows_for_any_cut(spark, cut):
+    from pitchlake.plans.profiles import latest_snapshot_rows
+
+    merged = streams.merge_snapshot_updates(spark, odd_dir(), cut)
+    assert_same_bag(merged.collect(), [tuple(r) for r in latest_snapshot_rows(spark, odd_dir()).drop("versions").collect()])
