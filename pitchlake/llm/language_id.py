@@ -32,7 +32,7 @@ from pitchlake.llm.words import slices
 SAMPLE_ROWS = 1_500
 LONGEST_PIECE = 12
 LONGEST_WORD = 48  # longer runs of letters are cut into parts of this size
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 800_000
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 

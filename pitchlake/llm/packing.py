@@ -17,9 +17,9 @@ from __future__ import annotations
 
 import bisect
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from pitchlake.llm.words import slices
 
 CAPACITY = 2048
 CLOSING_ID = 0
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 NUMBERING_SPLITS = 256
 
 
@@ -52,7 +52,7 @@ class WordEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.words: dict[str, list[int]] = {"": []}
+        self.words: dict[str, bytes] = {"": b""}  # ids as 32-bit numbers, a fraction of the size of lists
         self.index: dict[str, int] = {"": 0}
         self.ids: list[np.ndarray] = [np.zeros(0, np.uint32)]
         self.length = np.zeros(1, np.int64)
@@ -67,7 +67,7 @@ class WordEncoder:
             ids = ([t.id for t in self.tokenizer.model.tokenize(w)] for w, _ in split)
         else:
             ids = (e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False))
-        self.words.update(zip(new, ids, strict=True))
+        self.words.update(zip(new, (array("I", x).tobytes() for x in ids), strict=True))
 
     def _learn(self, stretches: list[str]) -> None:
         parts = [m.groups() if (m := self.WORD.fullmatch(x)) else None for x in stretches]
@@ -80,18 +80,18 @@ class WordEncoder:
                 a, b = part
                 ids.append(self.words[a.lower() if a.isascii() else a] + self.words[b])
             else:
-                ids.append(next(odd).ids)
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
+                ids.append(array("I", next(odd).ids).tobytes())
+        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         at = len(self.index)
         self.index.update(zip(stretches, range(at, at + len(ids)), strict=True))
         start = self.offset[-1] + self.length[-1]
-        self.ids.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(length.sum())))
+        self.ids.append(np.frombuffer(b"".join(ids), np.uint32))
         self.offset = np.concatenate([self.offset, start + np.cumsum(length) - length])
         self.length = np.concatenate([self.length, length])
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        if len(self.index) > CACHED_WORDS:
+        if max(len(self.index), len(self.words)) > CACHED_WORDS:
             self._clear()
         split = [x.replace("\n", " ").split(" ") for x in texts]
         new = set().union(*split).difference(self.index)

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = (2 << 20) - 1
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
 
@@ -47,7 +47,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(max(23, int(n).bit_length()))
+    return _powers(max(21, int(n).bit_length()))
 
 
 def slices(batch: pa.RecordBatch, column: int | str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
