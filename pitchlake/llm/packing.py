@@ -20,6 +20,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pitchlake.llm.words import slices
 
 CAPACITY = 2048
 CLOSING_ID = 0
-CACHED_WORDS = 500_000
+CACHED_WORDS = 600_000
 NUMBERING_SPLITS = 256
 
 
@@ -50,9 +51,9 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self._clear()
+        self.words: dict[str, bytes] = {"": b""}  # ids as 32-bit numbers, a fraction of the size of lists
 
     def _clear(self) -> None:
-        self.words: dict[str, bytes] = {"": b""}  # ids as 32-bit numbers, a fraction of the size of lists
         self.index: dict[str, int] = {"": 0}
         self.ids: list[np.ndarray] = [np.zeros(0, np.uint32)]
         self.length = np.zeros(1, np.int64)
@@ -91,19 +92,24 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        if max(len(self.index), len(self.words)) > CACHED_WORDS:
+        if len(self.index) > CACHED_WORDS:
             self._clear()
+        if len(self.words) > CACHED_WORDS:
+            self.words = {"": b""}
         split = [x.replace("\n", " ").split(" ") for x in texts]
-        new = set().union(*split).difference(self.index)
+        stretches = list(chain.from_iterable(split))
+        at = np.fromiter(map(self.index.get, stretches, repeat(-1)), np.int64, len(stretches))
+        new = np.flatnonzero(at < 0).tolist()
         if new:
-            self._learn(sorted(new))
+            self._learn(sorted({stretches[i] for i in new}))
             self.ids = [np.concatenate(self.ids)]
-        for words in split:
-            at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-            length = self.length[at]
-            ends = np.cumsum(length)
-            place = np.repeat(self.offset[at] - ends + length, length) + np.arange(ends[-1])
-            yield self.ids[0][place]
+            at[new] = [self.index[stretches[i]] for i in new]
+        length = self.length[at]
+        ends = np.cumsum(length)
+        ids = self.ids[0][np.repeat(self.offset[at] - ends + length, length) + np.arange(length.sum())]
+        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            yield ids[a:b]
 
 
 @lru_cache(maxsize=1)
