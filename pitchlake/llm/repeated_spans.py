@@ -5,15 +5,17 @@ else, in the same text or another. Sorting every suffix of a corpus for that wou
 move many times its size, so suffixes are sampled on a difference cover: residues
 modulo 133 such that any two positions have a common shift, shorter than 133, to
 sampled positions. Two equal strings of 200 bytes therefore have an equal string of
-68 bytes at sampled positions. These are named and sorted by Spark, which leaves the
-few places that may lie in a repetition. There the remaining suffixes join in, and
-their whole prefixes of 200 bytes are brought together.
+68 bytes at sampled positions. Sorting the names of these leaves the few places that
+may lie in a repetition. There the remaining suffixes join in, and the names of their
+whole prefixes of 200 bytes are sorted.
 
-Prefixes are compared by 128-bit hashes. Equal texts of ``length`` bytes or more are
-repetitions of each other and go entirely. A place is a text's key with a position,
-so copies of a text count as one there.
+Names are hashes and travel packed: a slice of a few MB of texts sends one row to each
+range of names, with each of its names once, however often it occurs there. So a
+passage that a third of all texts hold is one name a slice. The first names have 32
+bits besides their range, as wrong finds only cost time; the last ones have 64.
 
-Defined cases: a null text is empty; texts shorter than ``length`` stay whole.
+Defined cases: a null text is empty; texts shorter than ``length`` stay whole; rows
+that are equal in all columns are repetitions of each other, as other equal texts are.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ LENGTH = 200
 PERIOD = 133
 #: Residues whose differences are all residues of PERIOD (a perfect difference set).
 COVER = (1, 2, 4, 13, 21, 35, 39, 82, 89, 95, 105, 110)
+SLICE_BYTES = 4 << 20
+#: Bytes of text for each range of names; one task sorts the names of a range.
+RANGE_BYTES = 8 << 20
 
 
 class PrefixHashes:
@@ -53,39 +58,116 @@ class PrefixHashes:
         return mix(a ^ (b >> np.uint64(32))), mix(b + mix(a))
 
 
-def _prefixes(texts: DataFrame, length: int, short: int | None) -> DataFrame:
-    """(key, start, x, y): hashes of ``short`` bytes at sampled positions, or of ``length`` bytes where ``near`` says so."""
+def pack(places: np.ndarray) -> bytes:
+    """Rising numbers as 32-bit steps, all lowest bytes first, which shuffles compress well."""
+    steps = np.diff(places, prepend=0).astype("<u4")
+    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.int64)
+
+
+def _candidates(offsets: np.ndarray, length: int, short: int | None, runs: list[bytes] | None) -> np.ndarray:
+    """Places in a slice whose prefix gets a name: sampled ones, or all within reach of the sampled ones in ``runs``."""
+    lengths = np.diff(offsets)
+    wanted = np.zeros(offsets[-1], dtype=bool)
+    sampled = np.isin(np.arange(PERIOD), COVER)
+    for row in np.flatnonzero(lengths >= length).tolist():
+        a, b = int(offsets[row]), int(offsets[row + 1])
+        if short:
+            wanted[a : b - short + 1] = np.resize(sampled, b - a - short + 1)
+            continue
+        bounds = np.frombuffer(runs[row], "<i4").astype(np.int64)
+        edge = np.zeros(b - a + 1, dtype=np.int32)
+        np.add.at(edge, np.maximum(bounds[::2] - PERIOD + 1, 0), 1)
+        np.add.at(edge, bounds[1::2], -1)
+        wanted[a : b - length + 1] = np.cumsum(edge)[: b - a - length + 1] > 0
+    return np.flatnonzero(wanted)
+
+
+NAMED = pa.schema([("range", pa.int32()), ("slice", pa.int64()), ("names", pa.binary()), ("places", pa.binary())])
+PLACED = pa.schema([("slice", pa.int64()), ("names", pa.binary()), ("places", pa.binary())])
+
+
+def _name_prefixes(texts: DataFrame, length: int, short: int | None, ranges: int) -> DataFrame:
+    """Per slice and range of names, the names of prefixes and their places.
+
+    Two more rows of each slice have a negative range: the keys of its texts with their
+    bounds, and the places of names that the slice itself repeats.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampled = np.isin(np.arange(PERIOD), COVER)
         for batch in batches:
-            for part in slices(batch, 1, 1 << 20):
-                data, offsets = text_bytes(part.column(1))
-                hashes = PrefixHashes(data)
-                for row, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
-                    if b - a < length:
-                        continue
-                    if short:
-                        start = np.flatnonzero(sampled[np.arange(b - a - short + 1) % PERIOD])
-                    else:
-                        places = np.array(part.column(2)[row].as_py(), dtype=np.int64)
-                        edge = np.zeros(b - a + PERIOD + 1, dtype=np.int64)
-                        np.add.at(edge, np.maximum(places - PERIOD + 1, 0), 1)
-                        np.add.at(edge, places + 1, -1)
-                        start = np.flatnonzero(np.cumsum(edge)[: b - a - length + 1] > 0)
-                    x, y = hashes.at(start + a, short or length)
-                    key = pa.array(np.full(len(start), part.column(0)[row].as_py(), dtype=np.int64))
-                    yield pa.RecordBatch.from_arrays([key, pa.array(start.astype(np.int32)), pa.array(x.view(np.int64)), pa.array(y.view(np.int64))], names=["key", "start", "x", "y"])
-
-    return texts.mapInArrow(run, "key bigint, start int, x bigint, y bigint")
-
-
-def _repeated(prefixes: DataFrame) -> DataFrame:
-    """Per key the sorted starts of prefixes that also start at another place."""
-    prefixes = prefixes.checkpoint()
-    place = F.xxhash64("key", "start")
-    several = prefixes.groupBy("x", "y").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a != b").select("x", "y")
-    return prefixes.join(several, ["x", "y"], "left_semi").groupBy("key").agg(F.array_sort(F.collect_set("start")).alias("starts"))
+            for part in slices(batch, "text", SLICE_BYTES):
+                data, offsets = text_bytes(part.column("text"))
+                places = _candidates(offsets, length, short, None if short else part.column("runs").to_pylist())
+                if not len(places):
+                    continue
+                keys = part.column("key").to_numpy().astype(np.int64)
+                own = int(mix(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64)).sum().view(np.int64))
+                x, y = PrefixHashes(data).at(places, short or length)
+                order = np.argsort(x, kind="stable")
+                ranked = x[order]
+                again = np.zeros(len(x), dtype=bool)
+                again[1:] = ranked[1:] == ranked[:-1]
+                repeated = again.copy()
+                repeated[:-1] |= again[1:]
+                aside = -1 - own % ranges
+                rows = [(aside, own, keys.tobytes(), pack(offsets)), (aside, own, None, pack(np.sort(places[order[repeated]])))]
+                once = np.sort(order[~again])
+                to = (y[once] % np.uint64(ranges)).astype(np.int64)
+                by_range = np.argsort(to, kind="stable")
+                once, to = once[by_range], to[by_range]
+                names = (x[once] >> np.uint64(32)).astype("<u4") if short else x[once]
+                for chosen in np.split(np.arange(len(to)), np.flatnonzero(np.diff(to)) + 1):
+                    rows.append((int(to[chosen[0]]), own, names[chosen].tobytes(), pack(places[once[chosen]])))
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), NAMED, strict=True)], schema=NAMED)
+
+    return texts.mapInArrow(run, "range int, slice bigint, names binary, places binary")
+
+
+def _repeated(texts: DataFrame, length: int, short: int | None, ranges: int) -> DataFrame:
+    """Per key the runs of places whose prefix also starts elsewhere, as pairs of bounds."""
+    kind = "<u4" if short else "<u8"
+
+    def sort_names(table: pa.Table) -> pa.Table:
+        if table.column("range")[0].as_py() < 0:
+            return table.select(PLACED.names)
+        sent = table.column("names").to_pylist()
+        names = np.frombuffer(b"".join(sent), kind)
+        order = np.argsort(names, kind="stable")
+        equal = names[order[1:]] == names[order[:-1]]
+        several = np.zeros(len(names), dtype=bool)
+        several[order[1:][equal]] = True
+        several[order[:-1][equal]] = True
+        found, at = [], 0
+        for own, part, places in zip(table.column("slice").to_pylist(), sent, table.column("places").to_pylist(), strict=True):
+            to = at + len(part) // names.itemsize
+            if several[at:to].any():
+                found.append((own, None, pack(unpack(places)[several[at:to]])))
+            at = to
+        return pa.Table.from_pylist([dict(zip(PLACED.names, row, strict=True)) for row in found], schema=PLACED)
+
+    def to_texts(table: pa.Table) -> pa.Table:
+        keys = offsets = None
+        found = []
+        for names, places in zip(table.column("names").to_pylist(), table.column("places").to_pylist(), strict=True):
+            if names is None:
+                found.append(unpack(places))
+            else:
+                keys, offsets = np.frombuffer(names, np.int64), unpack(places)
+        marked = np.zeros(offsets[-1], dtype=bool)
+        marked[np.concatenate(found)] = True
+        out: dict[int, bytes] = {}
+        for key, a, b in zip(keys.tolist(), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+            if marked[a:b].any():
+                out[key] = np.flatnonzero(np.diff(marked[a:b], prepend=False, append=False)).astype("<i4").tobytes()
+        return pa.table({"key": pa.array(list(out), pa.int64()), "runs": pa.array(list(out.values()), pa.binary())})
+
+    placed = _name_prefixes(texts, length, short, ranges).groupBy("range").applyInArrow(sort_names, "slice bigint, names binary, places binary")
+    return placed.groupBy("slice").applyInArrow(to_texts, "key bigint, runs binary").groupBy("key").agg(F.max("runs").alias("runs"))
 
 
 def cut_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -93,23 +175,22 @@ def cut_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     if length <= PERIOD:
         raise ValueError(f"length must be more than {PERIOD}")
     text = F.coalesce(text_col, F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("key"))
-    near = _repeated(_prefixes(texts.select("key", "text"), length, length - PERIOD + 1))
-    found = _repeated(_prefixes(texts.join(near, "key").select("key", "text", "starts"), length, None))
-    copies = texts.groupBy("key").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
-    marked = texts.join(found, "key", "left").join(copies, "key", "left").select("id", "text", "starts", F.col("copies").isNotNull().alias("copied"))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(id_col, text).alias("key"))
+    ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
+    near = _repeated(texts, length, length - PERIOD + 1, ranges)
+    # Sorted, so that a task that runs again cuts the same slices.
+    found = _repeated(texts.join(near, "key").sortWithinPartitions("key"), length, None, ranges)
+    marked = texts.join(found, "key", "left").select("id", "text", "runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
                 rows = []
-                for content, starts, copied in zip(part.column(1).cast(pa.large_binary()).to_pylist(), part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
-                    edge = np.zeros(len(content) + 2, dtype=np.int64)
-                    if copied and len(content) >= length:
-                        edge[[0, len(content)]] = 1, -1
-                    elif starts:
-                        np.add.at(edge, starts, 1)
-                        np.add.at(edge, np.array(starts) + length, -1)
+                for content, runs in zip(part.column(1).cast(pa.large_binary()).to_pylist(), part.column(2).to_pylist(), strict=True):
+                    bounds = np.frombuffer(runs or b"", "<i4").astype(np.int64)
+                    edge = np.zeros(len(content) + 1, dtype=np.int64)
+                    np.add.at(edge, bounds[::2], 1)
+                    np.add.at(edge, bounds[1::2] + length - 1, -1)
                     gone = np.cumsum(edge)[: len(content)] > 0
                     left = np.frombuffer(content, np.uint8)[~gone].tobytes()
                     spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
