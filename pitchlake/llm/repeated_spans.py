@@ -14,8 +14,10 @@ range of names, with each of its names once, however often it occurs there. So a
 passage that a third of all texts hold is one name a slice. The first names have 32
 bits besides their range, as wrong finds only cost time; the last ones have 64.
 
-Defined cases: a null text is empty; texts shorter than ``length`` stay whole; rows
-that are equal in all columns are repetitions of each other, as other equal texts are.
+Equal texts of ``length`` bytes or more are repetitions of each other and go entirely.
+They share a key, a 64-bit hash, and meet sorted by it, so one of them gives the names.
+
+Defined cases: a null text is empty; texts shorter than ``length`` stay whole.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ LENGTH = 200
 PERIOD = 133
 #: Residues whose differences are all residues of PERIOD (a perfect difference set).
 COVER = (1, 2, 4, 13, 21, 35, 39, 82, 89, 95, 105, 110)
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 #: Bytes of text for each range of names; one task sorts the names of a range.
 RANGE_BYTES = 8 << 20
 
@@ -99,8 +101,15 @@ def _name_prefixes(texts: DataFrame, length: int, short: int | None, ranges: int
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
+            keys = batch.column("key").to_numpy()
+            new = np.ones(len(keys), dtype=bool)
+            new[1:] = keys[1:] != keys[:-1]
+            if len(keys):
+                new[0] = last != keys[0]
+                last = keys[-1]
+            for part in slices(batch.filter(pa.array(new)), "text", SLICE_BYTES):
                 data, offsets = text_bytes(part.column("text"))
                 places = _candidates(offsets, length, short, None if short else part.column("runs").to_pylist())
                 if not len(places):
@@ -175,19 +184,23 @@ def cut_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     if length <= PERIOD:
         raise ValueError(f"length must be more than {PERIOD}")
     text = F.coalesce(text_col, F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(id_col, text).alias("key"))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("key"))
     ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
     near = _repeated(texts, length, length - PERIOD + 1, ranges)
     # Sorted, so that a task that runs again cuts the same slices.
     found = _repeated(texts.join(near, "key").sortWithinPartitions("key"), length, None, ranges)
-    marked = texts.join(found, "key", "left").select("id", "text", "runs")
+    copies = texts.groupBy("key").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    gone = found.join(copies, "key", "full").select("key", "runs", F.col("copies").isNotNull().alias("copied"))
+    marked = texts.join(gone, "key", "left").select("id", "text", "runs", "copied")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
                 rows = []
-                for content, runs in zip(part.column(1).cast(pa.large_binary()).to_pylist(), part.column(2).to_pylist(), strict=True):
+                for content, runs, copied in zip(part.column(1).cast(pa.large_binary()).to_pylist(), part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
                     bounds = np.frombuffer(runs or b"", "<i4").astype(np.int64)
+                    if copied and len(content) >= length:
+                        bounds = np.array([0, len(content) - length + 1])
                     edge = np.zeros(len(content) + 1, dtype=np.int64)
                     np.add.at(edge, bounds[::2], 1)
                     np.add.at(edge, bounds[1::2] + length - 1, -1)

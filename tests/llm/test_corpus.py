@@ -116,7 +116,11 @@ def test_benchmark_passages(spark, docs, texts, block_words):
     assert not any(r.hit_items for r in decontaminate.match_items(clean, table).collect() if r.doc_id == len(texts) - 2)
 
 
-def test_repeated_strings(docs):
+@pytest.mark.parametrize("piece", [None, 3000])
+def test_repeated_strings(docs, monkeypatch, piece):
+    if piece:  # many slices and ranges
+        monkeypatch.setattr(repeated_spans, "SLICE_BYTES", piece)
+        monkeypatch.setattr(repeated_spans, "RANGE_BYTES", piece)
     rows = [(r.text or "").encode() for r in docs.collect()]
     starts = defaultdict(int)
     for b in rows:
