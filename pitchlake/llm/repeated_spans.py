@@ -12,7 +12,8 @@ whole prefixes of 200 bytes are sorted.
 Names are hashes and travel packed: a slice of a few MB of texts sends one row to each
 range of names, with each of its names once, however often it occurs there. So a
 passage that a third of all texts hold is one name a slice. The first names have 32
-bits besides their range, as wrong finds only cost time; the last ones have 64.
+bits besides their range, as wrong finds only cost time; the last ones have 56, by
+which one place in some ten billion is taken for a repetition.
 
 Equal texts of ``length`` bytes or more are repetitions of each other and go entirely.
 They share a key, a 64-bit hash, and meet sorted by it, so one of them gives the names.
@@ -39,6 +40,8 @@ COVER = (1, 2, 4, 13, 21, 35, 39, 82, 89, 95, 105, 110)
 SLICE_BYTES = 3 << 20
 #: Bytes of text for each range of names; one task sorts the names of a range.
 RANGE_BYTES = 8 << 20
+#: Bytes of the names of sampled and of whole prefixes.
+SHORT_NAME, NAME = 4, 7
 
 
 class PrefixHashes:
@@ -129,7 +132,7 @@ def _name_prefixes(texts: DataFrame, length: int, short: int | None, ranges: int
                 to = (y[once] % np.uint64(ranges)).astype(np.int64)
                 by_range = np.argsort(to, kind="stable")
                 once, to = once[by_range], to[by_range]
-                names = (x[once] >> np.uint64(32)).astype("<u4") if short else x[once]
+                names = x[once].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - (SHORT_NAME if short else NAME) :]
                 for chosen in np.split(np.arange(len(to)), np.flatnonzero(np.diff(to)) + 1):
                     rows.append((int(to[chosen[0]]), own, names[chosen].tobytes(), pack(places[once[chosen]])))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), NAMED, strict=True)], schema=NAMED)
@@ -139,13 +142,14 @@ def _name_prefixes(texts: DataFrame, length: int, short: int | None, ranges: int
 
 def _repeated(texts: DataFrame, length: int, short: int | None, ranges: int) -> DataFrame:
     """Per key the runs of places whose prefix also starts elsewhere, as pairs of bounds."""
-    kind = "<u4" if short else "<u8"
+    width = SHORT_NAME if short else NAME
 
     def sort_names(table: pa.Table) -> pa.Table:
         if table.column("range")[0].as_py() < 0:
             return table.select(PLACED.names)
         sent = table.column("names").to_pylist()
-        names = np.frombuffer(b"".join(sent), kind)
+        names = np.frombuffer(b"".join(sent), np.uint8).reshape(-1, width)
+        names = np.pad(names, ((0, 0), (8 - width, 0))).view("<u8").ravel()
         order = np.argsort(names, kind="stable")
         equal = names[order[1:]] == names[order[:-1]]
         several = np.zeros(len(names), dtype=bool)
@@ -153,7 +157,7 @@ def _repeated(texts: DataFrame, length: int, short: int | None, ranges: int) ->
         several[order[:-1][equal]] = True
         found, at = [], 0
         for own, part, places in zip(table.column("slice").to_pylist(), sent, table.column("places").to_pylist(), strict=True):
-            to = at + len(part) // names.itemsize
+            to = at + len(part) // width
             if several[at:to].any():
                 found.append((own, None, pack(unpack(places)[several[at:to]])))
             at = to
@@ -186,12 +190,11 @@ def cut_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.coalesce(text_col, F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("key"))
     ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
-    near = _repeated(texts, length, length - PERIOD + 1, ranges)
-    # Sorted, so that a task that runs again cuts the same slices.
-    found = _repeated(texts.join(near, "key").sortWithinPartitions("key"), length, None, ranges)
-    copies = texts.groupBy("key").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
-    gone = found.join(copies, "key", "full").select("key", "runs", F.col("copies").isNotNull().alias("copied"))
-    marked = texts.join(gone, "key", "left").select("id", "text", "runs", "copied")
+    copies = texts.groupBy("key").agg((F.count(F.lit(1)) > 1).alias("copied"))
+    # All three joins use one shuffle of the texts. Sorted, so that equal texts meet and a task that runs again cuts the same slices.
+    near = _repeated(texts.join(copies.hint("merge"), "key").sortWithinPartitions("key"), length, length - PERIOD + 1, ranges)
+    found = _repeated(texts.join(near.hint("merge"), "key").sortWithinPartitions("key"), length, None, ranges)
+    marked = texts.join(copies.join(found, "key", "left").hint("merge"), "key").select("id", "text", "runs", "copied")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
