@@ -9,7 +9,6 @@ Column expressions evaluated on the executors; no Python runs per row.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
@@ -107,6 +106,29 @@ class ModeImputer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsW
         return self._copyValues(ModeImputerModel(inputCols=cols, fillValues=json.dumps(modes)))
 
 
+class UnknownAsLastCategory(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Give category indexes of missing values the last category's index, in place.
+
+    The one-hot encoder drops the last category, so a missing value becomes all
+    zeros and its block is as wide as without missing values. The number of
+    categories comes from the metadata that the indexer leaves on its columns.
+    """
+
+    @keyword_only
+    def __init__(self, *, inputCols=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        out = {}
+        for c in self.getInputCols():
+            attributes = df.schema[c].metadata["ml_attr"]
+            known = attributes["vals"][:-1] or attributes["vals"]  # the indexer adds one label for the unknown
+            metadata = {"ml_attr": {**attributes, "vals": known}}
+            out[c] = F.least(F.col(c), F.lit(float(len(known) - 1))).alias(c, metadata=metadata)
+        return df.select(*[out.get(c, F.col(f"`{c}`")) for c in df.columns])
+
+
 class ColumnRenamer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Rename columns, e.g. the label ``overall`` to ``outcome``."""
 
@@ -151,15 +173,14 @@ def feature_pipeline(spec: FeatureSpec, unseen_as_extra: bool = False) -> Pipeli
     divide by the sample standard deviation without centring; rename the
     label to ``outcome`` and keep the key columns.
 
-    With ``unseen_as_extra`` False (fit and apply on the same rows) every
-    categorical column is mode-filled and each one-hot block has k-1
-    positions. With it True (fit on training rows, apply to others) only the
-    mode-imputed columns are filled; a category unseen in training, or NULL,
-    takes an extra index after the seen ones, so each block is k wide.
+    Only the ``mode_imputed`` columns are mode-filled. In the others NULL is no
+    category: an ordinal column gives it the index after the last one, and a
+    one-hot block all zeros. With ``unseen_as_extra`` False (fit and apply on the
+    same rows) each block has k-1 positions. With it True (fit on training rows,
+    apply to others) categories unseen in training are treated like NULL, and each
+    block is k wide, so that the last seen category differs from them.
     """
-    handle = "keep" if unseen_as_extra else "error"
     categorical = list(spec.nominal) + list(spec.ordinal)
-    mode_cols = list(spec.mode_imputed) if unseen_as_extra else categorical
     imputed = [c for c in spec.continuous if c != "year"]
     index_cols = [f"{c}_index" for c in spec.nominal]
     onehot_cols = [f"{c}_onehot" for c in spec.nominal]
@@ -168,11 +189,12 @@ def feature_pipeline(spec: FeatureSpec, unseen_as_extra: bool = False) -> Pipeli
     stages = [
         RatingParser(inputCols=list(spec.ratings)),
         TokenIndicators(inputCol=spec.multi_valued, tokens=list(spec.tokens), prefix="Position_"),
-        ModeImputer(inputCols=mode_cols),
+        ModeImputer(inputCols=list(spec.mode_imputed)),
         Imputer(strategy="mean", inputCols=imputed, outputCols=imputed),
         # One indexer for all categorical columns: one pass over the data fits every vocabulary.
         StringIndexer(inputCols=categorical, outputCols=index_cols + ordinal_index, stringOrderType="frequencyDesc",
-                      handleInvalid=handle),
+                      handleInvalid="keep"),
+        *([] if unseen_as_extra else [UnknownAsLastCategory(inputCols=index_cols)]),
         # With kept unseen categories the indexer's k+1-th index is the unseen one; dropping the
         # last category turns it into all zeros and leaves k positions.
         OneHotEncoder(inputCols=index_cols, outputCols=onehot_cols, dropLast=True, handleInvalid="error"),
@@ -223,8 +245,3 @@ def fitted_scales(model: PipelineModel) -> list[float]:
 
 def fit_features(df: DataFrame, spec: FeatureSpec, unseen_as_extra: bool = False) -> PipelineModel:
     return feature_pipeline(spec, unseen_as_extra).fit(df)
-
-
-def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop listed columns, ignoring names that are not present."""
-    return df.drop(*[c for c in columns if c in df.columns])

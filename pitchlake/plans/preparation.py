@@ -278,16 +278,17 @@ def nominal_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-hot arrays of the nominal columns; the least frequent category is all zeros."""
+    """One-hot arrays of the nominal columns; the least frequent category, and NULL ``work_rate``, is all zeros."""
     spec = player_spec(spark, data_dir)
     cur = current(spark, data_dir)
     rows = cur.select(*KEYS, *spec.nominal)
-    filled = features.ModeImputer(inputCols=list(spec.nominal)).fit(rows).transform(rows)
+    filled = features.ModeImputer(inputCols=list(spec.mode_imputed)).fit(rows).transform(rows)
     index_cols = [f"{c}_index" for c in spec.nominal]
     onehot_cols = [f"{c}_onehot" for c in spec.nominal]
     indexed = features.StringIndexer(
-        inputCols=list(spec.nominal), outputCols=index_cols, stringOrderType="frequencyDesc"
+        inputCols=list(spec.nominal), outputCols=index_cols, stringOrderType="frequencyDesc", handleInvalid="keep"
     ).fit(filled).transform(filled)
+    indexed = features.UnknownAsLastCategory(inputCols=index_cols).transform(indexed)
     encoded = features.OneHotEncoder(inputCols=index_cols, outputCols=onehot_cols, dropLast=True).fit(indexed)
     return features.as_arrays(encoded.transform(indexed), *onehot_cols).select(*KEYS, *onehot_cols)
 

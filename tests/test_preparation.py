@@ -93,16 +93,15 @@ def expected_unscaled(d):
         best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[0][0]
         return series.fillna(best)
 
-    foot = mode_fill(cur.preferred_foot)
-    idx = index_of(foot)
-    parts.append(foot.map(idx).astype(float).to_numpy()[:, None])
+    idx = index_of(cur.preferred_foot)
+    parts.append(cur.preferred_foot.map(idx).fillna(len(idx)).astype(float).to_numpy()[:, None])
     for c in ("league_name", "club_position", "work_rate"):
-        s = mode_fill(cur[c])
+        s = cur[c] if c == "work_rate" else mode_fill(cur[c])
         idx = index_of(s)
         k = len(idx)
         block = np.zeros((len(s), k - 1))
         for row, val in enumerate(s):
-            i = idx[val]
+            i = idx.get(val, k)  # a missing work rate is no category
             if i < k - 1:
                 block[row, i] = 1.0
         parts.append(block)
@@ -128,6 +127,15 @@ def test_assemble_and_scale_match_pandas(spark, where):
         np.testing.assert_allclose(np.array(r.features), want, rtol=1e-7, atol=1e-9)
 
 
+def test_missing_work_rate_has_no_category(spark):
+    missing = current_pdf(odd_dir()).set_index(["player_id", "year"]).work_rate.isna()
+    assert missing.any()
+    rows = prep.one_hot_encoding(spark, odd_dir()).collect()
+    assert len({len(r.work_rate_onehot) for r in rows}) == 1
+    zeros = {(r.player_id, r.year) for r in rows if not any(r.work_rate_onehot)}
+    assert zeros >= set(missing[missing].index)
+
+
 def test_feature_scales_and_roundtrip(spark, tmp_path):
     d = sf_dir("0.01")
     _, matrix = expected_unscaled(d)
