@@ -39,7 +39,7 @@ PERIOD = 133
 COVER = (1, 2, 4, 13, 21, 35, 39, 82, 89, 95, 105, 110)
 SLICE_BYTES = 3 << 20
 #: Bytes of text for each range of names; one task sorts the names of a range.
-RANGE_BYTES = 8 << 20
+RANGE_BYTES = 16 << 20
 #: Bytes of the names of sampled and of whole prefixes.
 SHORT_NAME, NAME = 4, 7
 
