@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +46,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, job: str) -> str:
     """A new, unused folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/pitchlake/{job}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder below the shared folder, removed again when the block ends."""
+    path = fresh_path(spark, job)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
