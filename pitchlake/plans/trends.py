@@ -16,8 +16,10 @@
   on loan at each borrowing club.
 * ``wage_value_outliers``: players whose wage is unusually high or low for
   their market value, judged within their league and year.
+* ``age_curve``: mean rating and potential per age and year, which shows where
+  ratings peak.
 
-Both work on the current rows. The progression window is partitioned by
+All work on the current rows. The progression window is partitioned by
 player, and a player has at most one current row per snapshot year, so no
 window partition grows with the data.
 """
@@ -118,17 +120,22 @@ def rating_potential_gap(spark: SparkSession, data_dir: str, max_age_exclusive:
 def nation_squad_strength(spark: SparkSession, data_dir: str, squad: int = 23) -> DataFrame:
     """Per (nationality, year), the mean overall of its ``squad`` best-rated players, ties at the cut kept.
 
-    ``rank() <= squad`` over each nation-year lets Spark keep at most the
-    squad (plus ties) per group in every map task before the shuffle, so a
-    nation with a large share of the players costs no more than a small one.
+    Players are counted per rating first. Ratings are small integers, so only a
+    few dozen counts per nation and year are left to rank, however many players
+    a nation has or tie at the cut.
     """
-    cur = current_players(spark, data_dir).select("nationality_id", "nationality_name", "year", "overall")
+    cur = current_players(spark, data_dir)
+    counts = cur.groupBy("nationality_id", "year", "overall").agg(
+        F.count(F.lit(1)).alias("n"), F.min("nationality_name").alias("nationality_name")
+    )
     w = Window.partitionBy("nationality_id", "year").orderBy(F.col("overall").desc())
-    best = cur.withColumn("_r", F.rank().over(w)).filter(F.col("_r") <= squad)
+    better = F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    best = counts.withColumn("_better", better).filter(F.col("_better") < squad)
+    rated = F.sum(F.when(F.col("overall").isNotNull(), F.col("n")))
     return best.groupBy("nationality_id", "year").agg(
         F.min("nationality_name").alias("nationality_name"),
-        F.count(F.lit(1)).alias("squad_players"),
-        F.avg("overall").alias("mean_overall"),
+        F.sum("n").alias("squad_players"),
+        (F.sum(F.col("overall") * F.col("n")) / rated).alias("mean_overall"),
     )
 
 
@@ -145,17 +152,17 @@ def position_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row's tokens are exploded once; each token picks its own rating
     column (``ST`` reads ``st``) from a map of the parsed ratings, and one
-    grouped aggregate combines the rest map-side.
+    grouped aggregate combines the rest map-side. A position without a rating
+    column of its own is counted too; its mean rating is null.
     """
-    wanted = [t for t in POSITION_TOKENS if t.lower() in RATING_COLUMNS]
     cur = current_players(spark, data_dir)
-    ratings = F.create_map(*[x for t in wanted for x in (F.lit(t), parse_rating(t.lower()))])
+    ratings = F.create_map(*[x for c in RATING_COLUMNS for x in (F.lit(c.upper()), parse_rating(c))])
     tokens = F.array_distinct(F.split(F.col("player_positions"), ", "))
     rows = cur.filter(F.col("player_positions").isNotNull()).select(
         "year", F.explode(tokens).alias("position"), ratings.alias("_ratings")
-    ).filter(F.col("position").isin(wanted))
+    )
     return rows.groupBy("position", "year").agg(
-        F.count(F.lit(1)).alias("players"), F.avg(F.element_at("_ratings", F.col("position"))).alias("mean_rating")
+        F.count(F.lit(1)).alias("players"), F.avg(F.try_element_at("_ratings", F.col("position"))).alias("mean_rating")
     )
 
 
@@ -170,7 +177,7 @@ POSITION_RATING_PROFILE_SQL = _with_current(f"""
   FROM cur WHERE player_positions IS NOT NULL)
 SELECT position, year, COUNT(*) AS players,
        AVG(CASE position {" ".join(_sql_token_rating(t) for t in POSITION_TOKENS)} END) AS mean_rating
-FROM exploded WHERE position IN ({", ".join(f"'{t}'" for t in POSITION_TOKENS)})
+FROM exploded
 GROUP BY position, year
 """)
 
@@ -206,3 +213,18 @@ def wage_value_outliers(spark: SparkSession, data_dir: str, low: float = 0.01, h
     joined = rows.join(bands, (rows.year == bands._year) & rows.league_name.eqNullSafe(bands._league))
     outside = joined.filter((F.col("ratio") < F.col("low_ratio")) | (F.col("ratio") > F.col("high_ratio")))
     return outside.select("player_id", "year", "league_name", "ratio", "low_ratio", "high_ratio")
+
+
+def age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players, mean overall and mean potential per snapshot year and age."""
+    return current_players(spark, data_dir).groupBy("year", "age").agg(
+        F.count(F.lit(1)).alias("n_players"),
+        F.avg("overall").alias("mean_overall"),
+        F.avg("potential").alias("mean_potential"),
+    )
+
+
+AGE_CURVE_SQL = _with_current("""
+SELECT year, age, COUNT(*) AS n_players, AVG(overall) AS mean_overall, AVG(potential) AS mean_potential
+FROM cur GROUP BY year, age
+""")

@@ -12,6 +12,7 @@ CASES = [
     (trends.nation_squad_strength, trends.NATION_SQUAD_STRENGTH_SQL),
     (trends.position_rating_profile, trends.POSITION_RATING_PROFILE_SQL),
     (trends.loan_network, trends.LOAN_NETWORK_SQL),
+    (trends.age_curve, trends.AGE_CURVE_SQL),
 ]
 
 
