@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import parse_rating
 from pitchlake.operators import profiling
+from pitchlake.operators.correlation import pairwise_correlations
 from pitchlake.operators.dedup import current_rows, current_rows_with_versions, with_year
 from pitchlake.plans.roster import CURRENT_ROWS_SQL
 from pitchlake.presets import RATING_COLUMNS
@@ -263,3 +264,11 @@ SELECT cur.player_id, year, cur.source_file, loaded_at, overall, value_eur, wage
        club_contract_valid_until, long_name, versions
 FROM cur JOIN v ON cur.player_id = v.player_id AND cur.source_file = v.source_file
 """
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of the overall rating and every continuous feature with each other, over the current rows."""
+    columns = ["overall", *columns_with_role(spark, data_dir, "continuous")]
+    cur = current_rows(player_snapshots(spark, data_dir))
+    values = cur.select(*[parse_rating(c).alias(c) if c in RATING_COLUMNS else c for c in columns])
+    return pairwise_correlations(values, columns)
