@@ -41,6 +41,13 @@ def test_scan_reads_only_needed_columns(spark):
     assert "club_contract_valid_until" in scan and "long_name" not in scan and "player_traits" not in scan
 
 
-def test_squad_rank_limits_each_nation_before_the_shuffle(spark):
+@pytest.mark.parametrize("job", [roster.expiring_contracts, roster.expiring_contracts_by_name])
+def test_questions_about_one_year_filter_the_scan(spark, job):
+    scan = [line for line in plan_of(job(spark, sf_dir("0.01"))).splitlines() if "FileScan parquet" in line][0]
+    assert "EqualTo(source_file,players_22.csv)" in scan
+
+
+def test_squads_are_counted_per_rating_before_they_are_ranked(spark):
     plan = plan_of(trends.nation_squad_strength(spark, sf_dir("0.01")))
-    assert plan.count("WindowGroupLimit") >= 4  # partial and final, for the dedup and for the squad rank
+    ranked, counted = plan.index("Window [sum("), plan.index("partial_count(1)")
+    assert ranked < counted  # plans list the last step first
