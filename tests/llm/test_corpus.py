@@ -168,9 +168,16 @@ def test_licence_statements():
         "SPDX-License-Identifier: MPL-2.0": {"mpl-2.0"},
         "creative commons attribution-sharealike 3.0": {"cc-by-sa"},
         "nothing of the kind": set(),
+        "GNU General\nPublic License, version 2": {"gpl-2.0"},
+        "# GNU Lesser\n# General Public License v3": {"lgpl-3.0"},
+        "All rights\n * reserved.": {"proprietary"},
+        "Creative  Commons Attribution 4.0": {"cc-by"},
+        "released into the public\ndomain": {"public-domain"},
+        "opendatacommons.org/licenses/by": {"odc-by"},
+        "Internet Systems Consortium License": {"isc"},
     }
     assert {t: {r.label for *_, r in licenses.detect(t.lower().encode(), rules)} for t in cases} == cases
-    assert len(rules) > 200
+    assert len(rules) > 200 and not any(b" " in r.keyword for r in rules)
 
 
 def test_archive_round_trip(spark, tmp_path):
