@@ -42,9 +42,11 @@ class WordEncoder:
 
     For tokenizers that drop white space and never join letters with other
     characters; each such stretch then has the same ids wherever it stands.
+    Letters and the marks after them are remembered apart, except for combining
+    marks, which the tokenizer may join with the letter before.
     """
 
-    WORD = regex.compile(r"(\p{L}+)([^\s\p{L}\p{N}']*)")
+    WORD = regex.compile(r"(\p{L}+)([^\s\p{L}\p{M}\p{N}']*)")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer

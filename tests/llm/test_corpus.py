@@ -159,6 +159,12 @@ def test_packing_keeps_every_token_in_place(docs):
         assert [o for o, _ in parts] == [0, *np.cumsum([n for _, n in parts])[:-1]] and sum(n for _, n in parts) <= 64
 
 
+def test_combining_marks_join_the_letter_before():
+    encoder = packing.WordEncoder(tokenizer_path())
+    texts = ["un cafe\u0301 noir", "cafe\u0301, cafe\u0301\u0323! e\u0301te\u0301", "caf\u00e9...", "\u0301 a\u0308\u0301"]
+    assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_licence_statements():
     rules = licenses.signature_rules()
     cases = {
