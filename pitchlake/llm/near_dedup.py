@@ -213,11 +213,15 @@ def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each group; rows that repeat it in id and words stay or go with it."""
+    """``docs`` with one document of each group; rows that repeat it in id and text stay with it.
+
+    Ids may be null or stand for several texts, so a row is known by its id and a hash of its text.
+    """
     names = docs.columns
     at = {c: f"c{i}" for i, c in enumerate(names)}
     docs = docs.toDF(*at.values())
-    found = find_groups(docs, at[id_col], at[text_col], least).checkpoint()
-    gone = found.filter(~F.col("kept")).join(found.filter("kept").select("id", "key"), ["id", "key"], "left_anti")
-    gone = gone.select(F.col("id").alias(at[id_col])).distinct()
-    return docs.join(gone, at[id_col], "left_anti").toDF(*names)
+    own = F.col(at[id_col])
+    docs = docs.withColumn("row", F.struct(own.isNull().alias("no_id"), own.alias("id"), F.xxhash64(at[text_col]).alias("text")))
+    found = find_groups(docs, "row", at[text_col], least)
+    gone = found.filter(~F.col("kept")).select(F.col("id").alias("row")).distinct()
+    return docs.join(gone, "row", "left_anti").drop("row").toDF(*names)

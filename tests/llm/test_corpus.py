@@ -79,6 +79,16 @@ def test_near_copies(spark, docs):
     assert near_dedup.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_near_copies_with_repeated_and_missing_ids(spark):
+    rng = random.Random(8)
+    base, *others = (sentence(rng, 60) for _ in range(3))
+    rows = [(1, base), (2, f"{base} a"), (2, others[0]), (None, f"{base} b"), (None, f"{base} c"), (None, base.replace(" ", ", ")), (None, others[1])]
+    left = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in left} == {(1, base), (2, others[0]), (None, others[1])} and len(left) == 3
+    unnamed = near_dedup.drop_near_duplicates(spark.createDataFrame(rows[3:], "doc_id long, text string")).collect()
+    assert len(unnamed) == 2 and (None, others[1]) in map(tuple, unnamed)
+
+
 def test_large_buckets_are_compared_in_blocks(docs, monkeypatch):
     before = {(r.id, r.group_id) for r in near_dedup.find_groups(docs).collect()}
     monkeypatch.setattr(near_dedup, "SMALL_BUCKET", 1)
