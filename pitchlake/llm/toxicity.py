@@ -1,6 +1,6 @@
 """Toxicity by weak supervision.
 
-Voters are word patterns: a short built-in lexicon of insults, and word beginnings
+Voters are word patterns: a short built-in lexicon of insults, and words and word beginnings
 that go together with the label in a bounded sample of labelled texts, which also
 finds insults in other languages and their inflected forms. A generative label
 model estimates, by expectation maximisation over all sampled texts, how often each
@@ -28,7 +28,7 @@ from pitchlake.llm.labelled import labelled_sample
 from pitchlake.llm.words import IS_WORD, slices, text_bytes
 
 SAMPLE_ROWS = 20_000
-MOST_VOTERS = 96
+MOST_VOTERS = 96  # whole words, and as many beginnings
 BEGINNINGS = range(4, 11)
 THRESHOLD = 0.3
 
@@ -59,7 +59,7 @@ def term_counts(sample: DataFrame) -> DataFrame:
                 counts = (Counter(), Counter())
                 for text, label in zip(plain_texts(part.column(0)), part.column(1).to_pylist(), strict=True):
                     words = set(text.split())
-                    terms = {f" {w[:n]}" for w in words for n in BEGINNINGS if len(w) >= n}
+                    terms = {f" {w[:n]}" for w in words for n in BEGINNINGS if len(w) >= n} | {f" {w} " for w in words}
                     counts[int(label > 0)].update(terms)
                 terms = list(counts[0].keys() | counts[1].keys())
                 yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64()) for c in counts)], names=["term", "clean", "toxic"])
@@ -68,19 +68,28 @@ def term_counts(sample: DataFrame) -> DataFrame:
 
 
 def choose_patterns(sample: DataFrame) -> list[str]:
-    """The built-in lexicon and the word beginnings most telling of toxic texts, none beginning with another."""
+    """The built-in lexicon and the words and word beginnings most telling of toxic texts.
+
+    No beginning begins with another, and no word with a beginning chosen before it.
+    """
     built_in = [f" {w}" for w in INSULTS]
     n = dict(sample.groupBy((F.col("label") > 0).cast("int")).count().collect())
     if len(n) < 2:
         return built_in
     rate_1, rate_0 = (F.col("toxic") + 0.1) / (n[1] + 0.2), (F.col("clean") + 0.1) / (n[0] + 0.2)
     telling = term_counts(sample).filter((F.col("toxic") >= 3) & (rate_1 > 20 * rate_0))
-    ranked = telling.orderBy(F.desc(F.col("toxic") * F.log(rate_1 / rate_0)), F.length("term"), "term").limit(20 * MOST_VOTERS).collect()
+    ranked = telling.orderBy(F.desc(F.col("toxic") * F.log(rate_1 / rate_0)), F.length("term"), "term").limit(40 * MOST_VOTERS).collect()
     chosen: list[str] = []
     for term, *_ in ranked:
-        if len(chosen) < MOST_VOTERS and not any(term.startswith(x) or x.startswith(term) for x in chosen):
+        alike = sum(x.endswith(" ") == term.endswith(" ") for x in chosen)
+        if alike < MOST_VOTERS and not any(overlap(term, x) for x in chosen):
             chosen.append(term)
-    return chosen + [x for x in built_in if not any(x.startswith(y) or y.startswith(x) for y in chosen)]
+    return chosen + [x for x in built_in if not any(overlap(x, y) for y in chosen)]
+
+
+def overlap(term: str, chosen: str) -> bool:
+    """Whether one begins with the other; a chosen whole word leaves room for its beginnings, which find other forms."""
+    return term.startswith(chosen) or (chosen.startswith(term) and not chosen.endswith(" "))
 
 
 def pattern_reader(patterns: list[str]):
@@ -114,9 +123,13 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.n
         shares = posterior.sum() + 1, (1 - posterior).sum() + 1
         toxic = (posterior @ votes + 0.05) / (shares[0] + 0.1)
         clean = ((1 - posterior) @ votes + 0.05) / (shares[1] + 0.1)
-        rest = votes - np.outer(posterior, toxic) - np.outer(1 - posterior, clean)
-        spread = np.sqrt((rest**2).mean(axis=0)) + 1e-6
-        agreement = (rest.T @ rest) / len(votes) / np.outer(spread, spread)
+        common = np.zeros((votes.shape[1], votes.shape[1]))
+        for at in range(0, len(votes), 1000):  # a copy of all votes would take much memory
+            part = posterior[at : at + 1000]
+            rest = votes[at : at + 1000] - np.outer(part, toxic) - np.outer(1 - part, clean)
+            common += rest.T @ rest / len(votes)
+        spread = np.sqrt(np.diagonal(common)) + 1e-6
+        agreement = common / np.outer(spread, spread)
         np.fill_diagonal(agreement, 0)
         share = 1 / (1 + np.clip(agreement, 0, 1).sum(axis=0))  # of a voter that is not a repetition of others
         speaks, silent = share * np.log(toxic / clean), share * np.log((1 - toxic) / (1 - clean))
@@ -132,7 +145,11 @@ def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds:
     keep[-1] = 1e-3
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(keep), x.T @ (target - p) - keep * weights)
+        curve = np.diag(keep)
+        for at in range(0, len(x), 1000):
+            part = x[at : at + 1000]
+            curve += (part * (p * (1 - p))[at : at + 1000, None]).T @ part
+        step = np.linalg.solve(curve, x.T @ (target - p) - keep * weights)
         weights += step
         if np.abs(step).max() < 1e-6:
             break
@@ -154,7 +171,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     rows = sample.mapInArrow(run, "x array<float>, label int").toPandas()  # at most about ``most`` rows
     if rows["label"].nunique() < 2:
         return Model(patterns, np.array([1.0] * len(patterns) + [1.0, 0.2, -3.0]))
-    x, y = np.stack(rows["x"]).astype(float), rows["label"].to_numpy()
+    x, y = np.stack(rows.pop("x"), dtype=float), rows["label"].to_numpy()
     return Model(patterns, fit_linear(x, label_model(x[:, : len(patterns)], y)))
 
 

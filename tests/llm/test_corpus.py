@@ -225,6 +225,17 @@ def test_learned_operators_on_held_out_rows(spark):
     assert toxic > 0.95 and good > 0.93 and lang > 0.97
 
 
+def test_short_and_long_insults_are_learned(spark):
+    """The insults are made up for the test; harmless words begin like them."""
+    rng = random.Random(3)
+    insults, harmless = ("zog", "quarrelsomezog"), ("zogging", "quarrelsomeness")
+    rows = [(i, " ".join([*(f"w{rng.randrange(50)}" for _ in range(30)), (insults if i % 4 == 0 else harmless)[i // 4 % 2]]), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.filter("doc_id < 300"), table)
+    found = toxicity.score(table.filter("doc_id >= 300"), model).collect()
+    assert all((r.score >= toxicity.THRESHOLD) == r.toxic for r in found)
+
+
 def test_learned_operators_take_odd_rows(spark, docs):
     labels = spark.createDataFrame([(9, 1, 0), (9, 0, 1), (None, 1, 1), (5, None, None)], "doc_id long, toxic int, quality int")
     n = docs.count()
