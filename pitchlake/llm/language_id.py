@@ -4,7 +4,7 @@ For each language the model has a probability for every piece of a fixed public
 vocabulary. The probability of a word is the sum over all ways to cut it into
 pieces, which a forward pass over its characters adds up; that of a text is the
 product over its words. The piece probabilities are learned by expectation
-maximisation from a bounded sample of labelled texts, the expected use of each
+maximisation from a bounded sample of each language's texts, the expected use of each
 piece coming from forward and backward sums.
 
 Words are runs of letters, lower-cased. What a worker has once worked out for a
@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.llm.labelled import labelled_sample
+from pitchlake.llm.labelled import sample_of_each_label
 from pitchlake.llm.words import slices
 
-SAMPLE_ROWS = 1_500
+LANGUAGE_ROWS = 375
 LONGEST_PIECE = 12
 LONGEST_WORD = 48  # longer runs of letters are cut into parts of this size
 CACHED_WORDS = 800_000
@@ -134,9 +134,9 @@ def parts_of(text: str) -> list[str]:
     return words
 
 
-def fit(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most: int = SAMPLE_ROWS) -> Model:
-    """Learn from at most about ``most`` of the rows of ``docs`` that have a language."""
-    sample = labelled_sample(docs, docs.select(id_col, lang_col), id_col, text_col, lang_col, most)
+def fit(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most: int = LANGUAGE_ROWS) -> Model:
+    """Learn from at most about ``most`` rows of ``docs`` of each language."""
+    sample = sample_of_each_label(docs, docs.select(id_col, lang_col), id_col, text_col, lang_col, most)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

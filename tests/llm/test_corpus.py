@@ -220,11 +220,18 @@ def test_learned_operators_on_held_out_rows(spark):
     toxic = toxicity.score(table, toxicity.fit(table, labels.filter(learn))).join(known, "doc_id").selectExpr("avg(int(int(score >= 0.3) = toxic))").first()[0]
     described = quality.describe(table).checkpoint()
     good = quality.score(described, quality.Discriminant(described, labels.filter(learn))).join(known, "doc_id").selectExpr("avg(int(int(score >= 0.5) = quality))").first()[0]
-    model = language_id.fit(table.filter(learn), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), most=200)
+    model = language_id.fit(table.filter(learn), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), most=50)
     lang = language_id.predict(table, model).join(table.filter(held), "doc_id").selectExpr("avg(int(lang_pred = lang))").first()[0]
     assert toxic > 0.95 and good > 0.93 and lang > 0.97
 
 
+def test_rare_languages_are_learned_in_large_tables(spark):
+    common, rare = "the house and the garden", "talo ja puutarha"
+    table = spark.range(5000).selectExpr("id as doc_id", f"if(id % 1000 = 7, '{rare}', '{common}') as text", "if(id % 1000 = 7, 'fi', 'en') as lang")
+    model = language_id.fit(table, tokenizer_path("piece_bpe_32k.model"), most=20)
+    assert language_id.predict(table, model).join(table, "doc_id").filter("lang_pred = lang").count() == 5000
+
+
 def test_short_and_long_insults_are_learned(spark):
     """The insults are made up for the test; harmless words begin like them."""
     rng = random.Random(3)
