@@ -4,7 +4,8 @@ Every row becomes a leaf, the SHA-256 of its columns. Within a group, leaves in
 their ids are hashed together in runs of ``arity``, and so are the results, until one
 hash is left; the groups' hashes, in order of the group names, lead to the root in the same way.
 On each level nodes meet the others of their run in a self-join on computed positions, and
-the first of each run emits the parent. A row's proof is what its path to the root was
+the first of each run emits the parent. These joins never broadcast: that would hold each level in the
+driver's memory. A row's proof is what its path to the root was
 hashed with, so anyone can check a single row against the root.
 
 Positions come from a range sort and the number of rows in each part, so a group may
@@ -59,7 +60,7 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
     joined = nodes.filter("size > 1")
     for step in range(1, arity):
         other = F.col("at").bitwiseXOR(F.lit(1)) if arity == 2 else F.col("at") - slot + (slot + step) % arity
-        there = nodes.filter("size > 1").select("tree", F.col("at").alias("_at"), F.col("digest").alias(f"_d{step}"))
+        there = nodes.filter("size > 1").select("tree", F.col("at").alias("_at"), F.col("digest").alias(f"_d{step}")).hint("merge")
         joined = joined.withColumn("_at", other).join(there, ["tree", "_at"], "left").drop("_at")
     none = F.lit(b"")
 
@@ -95,7 +96,7 @@ def _grow(leaves: DataFrame, arity: int) -> tuple[DataFrame, DataFrame, int]:
         if paths is None:
             paths = level.withColumn("path", own)
         else:
-            above = paths.select("tree", F.col("at").alias("_up"), F.col("path").alias("_path"))
+            above = paths.select("tree", F.col("at").alias("_up"), F.col("path").alias("_path")).checkpoint().hint("merge")
             met = level.withColumn("_up", F.floor(F.col("at") / arity)).join(above, ["tree", "_up"])
             paths = met.withColumn("path", F.concat(own, "_path"))
     return paths.select("tree", "at", "size", "id", "digest", "path"), roots, trees
