@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DIGEST_BYTES = 32
+PART_ROWS = 20_000  # of a level in one task; most levels are small
 FEW_GROUPS = 50_000  # up to this number, what belongs to the groups is sent to all tasks
 
 
@@ -76,11 +77,12 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
 def _grow(leaves: DataFrame, arity: int) -> tuple[DataFrame, DataFrame, int]:
     """The leaves with their path to the root of their tree, the roots, and the number of trees."""
     nodes = _numbered(leaves).checkpoint()
-    trees, largest = nodes.filter("at = 0").agg(F.count(F.lit(1)), F.max("size")).first()
+    trees, largest, rows = nodes.filter("at = 0").agg(F.count(F.lit(1)), F.max("size"), F.sum("size")).first()
     levels = []
     while largest and largest > 1:
-        level = _with_siblings(nodes, arity).checkpoint()
-        levels.append(level)
+        parts = 1 + (trees + rows // arity ** len(levels)) // PART_ROWS
+        level = _with_siblings(nodes, arity).coalesce(parts).checkpoint()
+        levels.append((level, parts))
         parent = F.unhex(F.sha2(F.concat(_hex(F.col("left")), _hex(F.col("digest")), _hex(F.col("right"))), 256))
         nodes = level.filter(F.col("at") % arity == 0).select(
             "tree", F.floor(F.col("at") / arity).alias("at"), F.ceil(F.col("size") / arity).alias("size"),
@@ -91,13 +93,13 @@ def _grow(leaves: DataFrame, arity: int) -> tuple[DataFrame, DataFrame, int]:
     if not levels:
         return nodes.withColumn("path", F.array().cast("array<binary>")), roots, trees
     paths = None
-    for level in reversed(levels):
+    for level, parts in reversed(levels):
         own = F.when(F.col("left").isNull(), F.array().cast("array<binary>")).otherwise(F.array(F.concat("left", "right")))
         if paths is None:
             paths = level.withColumn("path", own)
         else:
             above = paths.select("tree", F.col("at").alias("_up"), F.col("path").alias("_path")).checkpoint().hint("merge")
-            met = level.withColumn("_up", F.floor(F.col("at") / arity)).join(above, ["tree", "_up"])
+            met = level.withColumn("_up", F.floor(F.col("at") / arity)).join(above, ["tree", "_up"]).coalesce(parts)
             paths = met.withColumn("path", F.concat(own, "_path"))
     return paths.select("tree", "at", "size", "id", "digest", "path"), roots, trees
 
