@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm import decontaminate, exact_dedup, language_id, licenses, near_dedup, packing, quality, repeated_spans, toxicity, warc
+from pitchlake.llm import alignment, decontaminate, exact_dedup, language_id, licenses, near_dedup, packing, quality, repeated_spans, toxicity, warc
 from pitchlake.sources.tables import fresh_path, read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer_path(name: str = WORD_TOKENIZER) -> str:
@@ -89,3 +90,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without byte strings that occur elsewhere too."""
     return repeated_spans.cut_repeated(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer correspond in each document."""
+    found = alignment.align(read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
