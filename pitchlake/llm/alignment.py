@@ -21,13 +21,13 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,23 +35,21 @@ from pitchlake.llm.words import slices
 
 COMMON_PAIRS = 1_000_000
 HELD_PAIRS = 4_000_000  # partial counts that a task holds before it hands them on
-REMEMBERED_BYTES = 120 << 20
+REMEMBERED_BYTES = 200 << 20
 LONGEST_REMEMBERED = 64
 PLAIN = re.compile(r"\s\s\s|  |\s\s\Z")
 STRETCH = re.compile(r"(?<=\S)(?=[ \n])")
+SIMPLE = re.compile(r"\n?[^\s\u2581\ud800]+")
 SPACE = "\ud800"  # no text holds half a surrogate pair
 WIDTH = 1 << 15  # more than the ids of B; a pair is a * WIDTH + b
 
 
-def groups_of(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int, int, int]]:
-    """Slices (a from, a to, b from, b to) between the places where tokens of both kinds end."""
-    a_at = {end: i for i, end in enumerate(a_ends, 1)}
-    b_at = {end: i for i, end in enumerate(b_ends, 1)}
-    found, a, b = [], 0, 0
-    for end in sorted(a_at.keys() & b_at.keys()):
-        found.append((a, a_at[end], b, b_at[end]))
-        a, b = a_at[end], b_at[end]
-    return found
+def common_ends(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places where tokens of both kinds end, and how many tokens of A and of B stand before each."""
+    a_at = dict(zip(a_ends, range(1, len(a_ends) + 1), strict=True))
+    b_at = dict(zip(b_ends, range(1, len(b_ends) + 1), strict=True))
+    ends = sorted(a_at.keys() & b_at.keys())
+    return np.array(ends, np.int64), *(np.fromiter(map(at.__getitem__, ends), np.int64, len(ends)) for at in (a_at, b_at))
 
 
 def stretches(text: str) -> list[str]:
@@ -70,8 +68,7 @@ class Aligner:
     """Aligns stretches of text and remembers them.
 
     ``numbers`` has a row for each stretch: tokens of A, of B, groups, links, and whether B spells
-    it exactly. The distinct pairs of stretch i and how often it links them are
-    ``pair`` and ``times`` from ``first[i]`` to ``first[i + 1]``.
+    it exactly. The linked pairs of stretch i are ``pair`` from ``first[i]`` to ``first[i + 1]``.
     """
 
     def __init__(self, path_a: str, path_b: str):
@@ -81,72 +78,98 @@ class Aligner:
         self.a = Tokenizer.from_file(path_a)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=path_b)
-        self.a_size = [len(self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]  # a character stands for a byte
+        self.a_size = np.array([len(self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())])  # a character stands for a byte
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(pieces)]
+        self.b_size = np.array([len(x) for x in self.b_bytes])
         self.space = [self.b.piece_to_id("\u2581")]
-        self._clear()
-
-    def _clear(self) -> None:
         self.index: dict[str, int] = {}
-        self.groups: list[str] = []
+        self.groups = pa.array([], pa.string())
         self.numbers = np.zeros((0, 5), np.int64)
+        self.uses = np.zeros(0, np.int64)
         self.first = np.zeros(1, np.int64)
         self.pair = np.zeros(0, np.int64)
-        self.times = np.zeros(0, np.int64)
         self.short = 0  # how many stretches are worth keeping
         self.bytes = 0  # that the short ones take, roughly
 
     def _learn(self, keys: list[str]) -> None:
-        plain = [k.removeprefix(SPACE) for k in keys]
-        whole = [k if k[:1] == "\n" else f" {p}" for k, p in zip(keys, plain, strict=True)]
-        ids_a = self.a.encode_batch(whole, add_special_tokens=False)
-        ids_b = self.b.encode(plain, num_threads=1)
-        numbers, count, pair, times = [], [], [], []
-        for key, text, a, b in zip(keys, whole, ids_a, ids_b, strict=True):
-            a = a.ids
+        """Plain stretches are encoded all in one text, which gives them the same tokens as on their own."""
+        plain = [k for k in keys if SIMPLE.fullmatch(k)]
+        text = "".join(k if k[0] == "\n" else f" {k}" for k in plain)
+        if text:
+            text = f" x{text}"
+            ids_a, ids_b = self.a.encode(text, add_special_tokens=False).ids, self.b.encode(text[1:])
+            if b"".join(map(self.b_bytes.__getitem__, ids_b)) == text.encode():
+                sizes = [2, *(len(k.encode()) + (k[0] != "\n") for k in plain)]
+                self._add(["", *plain], sizes, ids_a, ids_b, np.ones(len(sizes), bool), 1)
+            else:
+                self._learn_apart(plain)
+        self._learn_apart([k for k in keys if not SIMPLE.fullmatch(k)])
+
+    def _learn_apart(self, keys: list[str]) -> None:
+        if not keys:
+            return
+        bare = [k.removeprefix(SPACE) for k in keys]
+        whole = [k if k[:1] == "\n" else f" {p}" for k, p in zip(keys, bare, strict=True)]
+        sizes, exact, ids_a, ids_b = [], [], [], []
+        for key, text, a, b in zip(keys, whole, self.a.encode_batch(whole, add_special_tokens=False), self.b.encode(bare, num_threads=1), strict=True):
             if not key:
                 b = self.space
             elif key[0] == "\n":
                 b = b[1:]  # the space put before a text
-            spelt = [self.b_bytes[i] for i in b]
-            found = groups_of(list(accumulate(map(self.a_size.__getitem__, a))), list(accumulate(map(len, spelt))))
-            links: Counter = Counter()
-            names = []
-            for a0, a1, b0, b1 in found:
-                if a1 - a0 == 1 == b1 - b0:
-                    links[a[a0] * WIDTH + b[b0]] += 1
-                    names.append(f"{a[a0]}|{b[b0]}")
-                    continue
-                right = Counter(b[b0:b1]).items()
-                for x, n in Counter(a[a0:a1]).items():
-                    for y, m in right:
-                        links[x * WIDTH + y] += n * m
-                names.append(f"{','.join(map(str, a[a0:a1]))}|{','.join(map(str, b[b0:b1]))}")
-            self.groups.append(";".join(names))
-            numbers.append((len(a), len(b), len(found), sum(links.values()), b"".join(spelt) == text.encode()))
-            count.append(len(links))
-            pair += links.keys()
-            times += links.values()
-        at = len(self.index)
+            text = text.encode()
+            exact.append(b"".join(map(self.b_bytes.__getitem__, b)) == text)
+            sizes.append(len(text) if exact[-1] else 0)
+            if exact[-1]:
+                ids_a += a.ids
+                ids_b += b
+        self._add(keys, sizes, ids_a, ids_b, np.array(exact), 0)
+
+    def _add(self, keys: list[str], sizes: list[int], ids_a: list[int], ids_b: list[int], exact: np.ndarray, skip: int) -> None:
+        """Align stretches whose tokens follow each other, and remember all but the first ``skip``."""
+        a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
+        ends, a_cut, b_cut = common_ends(np.cumsum(self.a_size[a]).tolist(), np.cumsum(self.b_size[b]).tolist())
+        group = np.concatenate([[0], np.searchsorted(ends, np.cumsum(sizes), side="right")])  # of each stretch the first
+        a_cut, b_cut = np.concatenate([[0], a_cut]), np.concatenate([[0], b_cut])
+        n_a, n_b = np.diff(a_cut), np.diff(b_cut)
+        links = np.concatenate([[0], np.cumsum(n_a * n_b)])
+        of = np.repeat(np.arange(len(ends)), n_a * n_b)
+        place = np.arange(links[-1]) - links[of]
+        pair = a[a_cut[of] + place // n_b[of]] * WIDTH + b[b_cut[of] + place % n_b[of]]
+
+        def joined(bounds: np.ndarray, parts: pa.Array, mark: str) -> pa.Array:
+            return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), parts), mark)
+
+        names = [joined(cut, pa.array(ids).cast(pa.string()), ",") for cut, ids in ((a_cut, a), (b_cut, b))]
+        groups = joined(group, pc.binary_join_element_wise(*names, "|"), ";")[skip:]
+        first = links[group]
+        numbers = np.column_stack([np.diff(a_cut[group]), np.diff(b_cut[group]), np.diff(group), np.diff(first), exact])[skip:]
+        keys, at, first = keys[skip:], len(self.index), first[skip:]
         self.index.update(zip(keys, range(at, at + len(keys)), strict=True))
-        self.numbers = np.concatenate([self.numbers, np.array(numbers, np.int64)])
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(count)])
-        self.pair = np.concatenate([self.pair, np.array(pair, np.int64)])
-        self.times = np.concatenate([self.times, np.array(times, np.int64)])
-        kept = self.short - at
-        self.bytes += sum(map(len, keys[:kept])) + sum(map(len, self.groups[at : self.short])) + 250 * kept + 16 * sum(count[:kept])
+        self.groups = pa.concat_arrays([self.groups, groups])
+        self.numbers = np.concatenate([self.numbers, numbers])
+        self.uses = np.concatenate([self.uses, np.zeros(len(keys), np.int64)])
+        self.first = np.concatenate([self.first, self.first[-1] + first[1:] - first[0]])
+        self.pair = np.concatenate([self.pair, pair[first[0] :]])
+        if at < self.short:
+            self.bytes += sum(map(len, keys)) + groups.nbytes + 230 * len(keys) + 8 * int(first[-1] - first[0])
 
     def _forget(self) -> None:
-        """Leave the long stretches, which were learned last; when the others take too much memory, leave all."""
+        """Leave the long stretches, which were learned last; when the others take too much memory, leave the less used half."""
         if self.bytes > REMEMBERED_BYTES:
-            self._clear()
+            kept = np.sort(np.argsort(-self.uses[: self.short], kind="stable")[: self.short // 2])
+            self.bytes //= 2
         elif self.short < len(self.index):
-            while len(self.index) > self.short:
-                self.index.popitem()
-            del self.groups[self.short :]
-            self.numbers, self.first = self.numbers[: self.short], self.first[: self.short + 1]
-            self.pair, self.times = self.pair[: self.first[-1]], self.times[: self.first[-1]]
+            kept = np.arange(self.short)
+        else:
+            return
+        places, n = self.pairs_of(kept)
+        self.pair = self.pair[places]
+        self.first = np.concatenate([[0], np.cumsum(n)])
+        self.numbers, self.uses, self.short = self.numbers[kept], self.uses[kept] // 2, len(kept)
+        keys = list(self.index)
+        self.index = {keys[i]: at for at, i in enumerate(kept.tolist())}
+        self.groups = self.groups.take(pa.array(kept))
 
     def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The stretches of all texts by number, and where each text's begin. Valid until the next call."""
@@ -156,12 +179,14 @@ class Aligner:
         if new:
             long = [k for k in new if len(k) > LONGEST_REMEMBERED]
             self.short = len(self.index) + len(new) - len(long)
-            self._learn([*new.difference(long), *long])
-        at = np.fromiter((self.index[k] for part in split for k in part), np.int64, sum(map(len, split)))
+            self._learn(list(new.difference(long)))
+            self._learn_apart(long)
+        at = np.fromiter(map(self.index.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
+        self.uses += np.bincount(at, minlength=len(self.uses))
         return at, np.cumsum([0, *map(len, split)])
 
     def pairs_of(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of some stretches one after another, as places in ``pair``, and how many each has."""
+        """The pairs of some stretches one after another, as places in ``pair``, and how many each has."""
         n = self.first[at + 1] - self.first[at]
         ends = np.cumsum(n)
         return np.repeat(self.first[at] - ends + n, n) + np.arange(n.sum()), n
@@ -249,13 +274,13 @@ def align(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", tex
             used, back = np.unique(at, return_inverse=True)
             places, n = aligner.pairs_of(used)
             _, count, best = looked_up(aligner, places)
-            times = aligner.times[places]
-            sums = per_text(np.column_stack([best * times, count * times]), np.concatenate([[0], np.cumsum(n)]))
+            sums = per_text(np.column_stack([best, count]), np.concatenate([[0], np.cumsum(n)]))
             values = np.column_stack([aligner.numbers[at, :4], sums[back]])
             found = per_text(values, bounds) * exact[:, None]
-            groups = [";".join(map(aligner.groups.__getitem__, at[a:b].tolist())) if ok else "" for a, b, ok in zip(bounds[:-1].tolist(), bounds[1:].tolist(), exact.tolist(), strict=True)]
+            groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), aligner.groups.take(pa.array(at))), ";")
+            groups = pc.if_else(pa.array(exact), groups, "")
             more = [] if few else [pa.array([hashlib.sha256(t.encode()).digest() for t in texts])]
-            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, found.T), pa.array(groups, pa.string()), *more], names=names)
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, found.T), groups, *more], names=names)
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pairs of each text that are not in the table."""
@@ -264,8 +289,7 @@ def align(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", tex
             places, n = aligner.pairs_of(at)
             text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(bounds)), n)
             wanted = ~looked_up(aligner, places)[0] & exact[text]
-            keys, back = np.unique(text[wanted] * WIDTH * WIDTH * 2 + aligner.pair[places][wanted], return_inverse=True)
-            times = np.bincount(back, aligner.times[places][wanted], len(keys)).astype(np.int64)
+            keys, times = np.unique(text[wanted] * WIDTH * WIDTH * 2 + aligner.pair[places][wanted], return_counts=True)
             digests = [hashlib.sha256(texts[i].encode()).digest() for i in (keys // (WIDTH * WIDTH * 2)).tolist()]
             pair = keys % (WIDTH * WIDTH * 2)
             yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array((pair // WIDTH).astype(np.int32)), pa.array((pair % WIDTH).astype(np.int32)), pa.array(times)], names=["_sha", "a", "b", "times"])
