@@ -6,24 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most: int) -> DataFrame:
-    """About ``most`` labelled texts at most, as (text, label), chosen by a hash of the id.
+def sample_of_each_label(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most: int) -> DataFrame:
+    """About ``most`` labelled texts of each label at most, as (text, label, share), chosen by a hash of the id.
 
-    Rows with a null id or label are left out; an id with several labels has its largest. Which rows
-    are chosen depends on ids alone. Only the chosen ids, whose number is bounded, are sent to all tasks.
+    A rare label keeps its texts however many others there are; ``share`` is the part of the label's texts that is
+    chosen. Rows with a null id or label are left out; an id with several labels has its largest. Which
+    rows are chosen depends on ids alone. Only the chosen ids, whose number is bounded, are sent to all tasks.
     """
     known = _known_labels(labels, id_col, label_col)
-    share = min(1.0, most / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64("_id", F.lit(11)), F.lit(1_000_000)) < int(share * 1_000_000))
-    return _with_texts(docs, chosen, id_col, text_col)
-
-
-def sample_of_each_label(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most: int) -> DataFrame:
-    """Like :func:`labelled_sample`, with about ``most`` texts of each label at most: a rare one keeps its texts however many others there are."""
-    known = _known_labels(labels, id_col, label_col)
     sizes = known.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     place = F.pmod(F.xxhash64("_id", F.lit(11)), F.lit(1 << 50)) / F.lit(float(1 << 50))
-    chosen = known.join(F.broadcast(sizes), "label").filter(place * F.col("n") < most).select("_id", "label")
+    chosen = known.join(F.broadcast(sizes), "label").filter(place * F.col("n") < most).select("_id", "label", F.least(F.lit(1.0), most / F.col("n")).alias("share"))
     return _with_texts(docs, chosen, id_col, text_col)
 
 
@@ -32,4 +25,4 @@ def _known_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
 
 
 def _with_texts(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "_id").select("text", "label")
+    return docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "_id").select("text", "label", "share")

@@ -15,7 +15,6 @@ Defined cases: a null text or one without letters is "und" with score 0.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -23,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +32,8 @@ from pitchlake.llm.words import slices
 LANGUAGE_ROWS = 375
 LONGEST_PIECE = 12
 LONGEST_WORD = 48  # longer runs of letters are cut into parts of this size
-CACHED_WORDS = 800_000
-LETTERS = re.compile(r"[^\W\d_]+")
+CACHED_BYTES = 160 << 20
+LETTERS = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
 
 
@@ -165,6 +165,7 @@ class Scorer:
 
     def _clear(self) -> None:
         self.index: dict[str, int] = {}
+        self.bytes = 0
         self.known = np.zeros((0, len(self.model.languages)))
 
     def _learn(self, stretches: list[str]) -> None:
@@ -182,12 +183,13 @@ class Scorer:
         rows = table[[at[w] for p in parts for w in p]] if words else np.zeros((0, table.shape[1]))
         new = np.column_stack([np.bincount(owner, rows[:, k], len(parts)) for k in range(table.shape[1])])
         start = len(self.index)
+        self.bytes += 4 * sum(map(len, stretches)) + (140 + 8 * table.shape[1]) * len(stretches)
         self.index.update(zip(stretches, range(start, start + len(stretches)), strict=True))
         self.known = np.concatenate([self.known, new]) if start else new
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Per text the log probability in each language, and its number of letters."""
-        if len(self.index) > CACHED_WORDS:
+        if self.bytes > CACHED_BYTES:
             self._clear()
         split = [x.replace("\n", " ").split(" ") for x in texts]
         new = set().union(*split).difference(self.index)

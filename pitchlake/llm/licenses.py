@@ -175,24 +175,15 @@ def detect(text: bytes, rules: list[Rule]) -> list[tuple[int, int, Rule]]:
         return []
     found = [(m.start(), m.end(), r) for r in rules if r.keyword in there for m in r.pattern.finditer(text)]
     kept: list[tuple[int, int, Rule]] = []
-    reach = 0
+    reaching: list[tuple[int, int, Rule]] = []  # kept ones that reach past the current start
     for start, end, rule in sorted(found, key=lambda x: (x[0], -x[1], -x[2].priority)):
-        # by start, then longest: contained in an earlier one exactly if it ends before the furthest end so far
-        inside = end <= reach
-        if not inside or not any(a <= start and end <= b and (r.priority >= rule.priority or b - a > end - start) for a, b, r in _near(kept, start)):
+        reaching = [x for x in reaching if x[1] > start]
+        if not any(end <= b and (r.priority >= rule.priority or b - a > end - start) for a, b, r in reaching):
             kept.append((start, end, rule))
-        reach = max(reach, end)
+            reaching.append(kept[-1])
     return kept
 
 
-def _near(kept: list[tuple[int, int, Rule]], start: int) -> Iterator[tuple[int, int, Rule]]:
-    """Detections that may reach past ``start``; a statement is far shorter than 2,000 bytes."""
-    for x in reversed(kept):
-        if x[0] < start - 2000:
-            return
-        yield x
-
-
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per text the number and places of base phrases, all labels, and how sure the surest detection is."""
 

@@ -33,7 +33,8 @@ from pitchlake.llm.words import slices
 
 CAPACITY = 2048
 CLOSING_ID = 0
-CACHED_WORDS = 600_000
+CACHED_BYTES = 150 << 20  # of stretches, and as much again of runs of letters
+ENTRY_BYTES = 200
 NUMBERING_SPLITS = 256
 
 
@@ -43,7 +44,7 @@ class WordEncoder:
     For tokenizers that drop white space and never join letters with other
     characters; each such stretch then has the same ids wherever it stands.
     Letters and the marks after them are remembered apart, except for combining
-    marks, which the tokenizer may join with the letter before.
+    marks, which the tokenizer may join with the letter before; lower-casing İ makes one.
     """
 
     WORD = regex.compile(r"(\p{L}+)([^\s\p{L}\p{M}\p{N}']*)")
@@ -53,9 +54,14 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self._clear()
+        self._clear_words()
+
+    def _clear_words(self) -> None:
         self.words: dict[str, bytes] = {"": b""}  # ids as 32-bit numbers, a fraction of the size of lists
+        self.word_bytes = 0
 
     def _clear(self) -> None:
+        self.bytes = 0
         self.index: dict[str, int] = {"": 0}
         self.ids: list[np.ndarray] = [np.zeros(0, np.uint32)]
         self.length = np.zeros(1, np.int64)
@@ -71,9 +77,10 @@ class WordEncoder:
         else:
             ids = (e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False))
         self.words.update(zip(new, (array("I", x).tobytes() for x in ids), strict=True))
+        self.word_bytes += ENTRY_BYTES * len(new) + 8 * sum(map(len, new))
 
     def _learn(self, stretches: list[str]) -> None:
-        parts = [m.groups() if (m := self.WORD.fullmatch(x)) else None for x in stretches]
+        parts = [m.groups() if "İ" not in x and (m := self.WORD.fullmatch(x)) else None for x in stretches]
         self._encode_words({y.lower() if y.isascii() else y for x in parts if x for y in x if y})
         other = [x for x, y in zip(stretches, parts, strict=True) if not y]
         odd = iter(self.tokenizer.encode_batch(other, add_special_tokens=False))
@@ -86,6 +93,7 @@ class WordEncoder:
                 ids.append(array("I", next(odd).ids).tobytes())
         length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         at = len(self.index)
+        self.bytes += ENTRY_BYTES * len(ids) + 4 * sum(map(len, stretches)) + 4 * int(length.sum())
         self.index.update(zip(stretches, range(at, at + len(ids)), strict=True))
         start = self.offset[-1] + self.length[-1]
         self.ids.append(np.frombuffer(b"".join(ids), np.uint32))
@@ -94,10 +102,10 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        if len(self.index) > CACHED_WORDS:
+        if self.bytes > CACHED_BYTES:
             self._clear()
-        if len(self.words) > CACHED_WORDS:
-            self.words = {"": b""}
+        if self.word_bytes > CACHED_BYTES:
+            self._clear_words()
         split = [x.replace("\n", " ").split(" ") for x in texts]
         stretches = list(chain.from_iterable(split))
         at = np.fromiter(map(self.index.get, stretches, repeat(-1)), np.int64, len(stretches))

@@ -24,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.llm.labelled import labelled_sample
+from pitchlake.llm.labelled import sample_of_each_label
 from pitchlake.llm.words import IS_WORD, slices, text_bytes
 
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 10_000  # of each label
 MOST_VOTERS = 96  # whole words, and as many beginnings
 BEGINNINGS = range(4, 11)
 THRESHOLD = 0.3
@@ -157,8 +157,13 @@ def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most: int = SAMPLE_ROWS) -> Model:
-    """Learn from at most about ``most`` labelled texts."""
-    sample = labelled_sample(docs, labels, id_col, text_col, label_col, most).checkpoint()
+    """Learn from at most about ``most`` labelled texts of each label.
+
+    The sample may hold a larger part of the rarer label. That shifts nothing but the
+    classifier's constant, which is corrected by the ratio of the parts (King and Zeng, 2001).
+    """
+    labels = labels.select(id_col, (F.col(label_col) > 0).cast("int").alias(label_col))
+    sample = sample_of_each_label(docs, labels, id_col, text_col, label_col, most).checkpoint()
     patterns = choose_patterns(sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,11 +173,15 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
                 rows = np.array([read(t) for t in plain_texts(part.column(0))])
                 yield pa.RecordBatch.from_arrays([pa.array(list(rows.astype(np.float32)), pa.list_(pa.float32())), part.column(1).cast(pa.int32())], names=["x", "label"])
 
-    rows = sample.mapInArrow(run, "x array<float>, label int").toPandas()  # at most about ``most`` rows
-    if rows["label"].nunique() < 2:
+    rows = sample.select("text", "label").mapInArrow(run, "x array<float>, label int").toArrow()  # at most about 2 * ``most`` rows
+    y = rows["label"].to_numpy()
+    if len(np.unique(y)) < 2:
         return Model(patterns, np.array([1.0] * len(patterns) + [1.0, 0.2, -3.0]))
-    x, y = np.stack(rows.pop("x"), dtype=float), rows["label"].to_numpy()
-    return Model(patterns, fit_linear(x, label_model(x[:, : len(patterns)], y)))
+    x = rows["x"].combine_chunks().flatten().to_numpy().reshape(len(y), -1)
+    weights = fit_linear(x, label_model(x[:, : len(patterns)], y))
+    share = dict(sample.select("label", "share").distinct().collect())
+    weights[-1] -= np.log(share[1] / share[0])
+    return Model(patterns, weights)
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text", name: str = "score") -> DataFrame:

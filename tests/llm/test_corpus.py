@@ -171,10 +171,33 @@ def test_packing_keeps_every_token_in_place(docs):
 
 def test_combining_marks_join_the_letter_before():
     encoder = packing.WordEncoder(tokenizer_path())
-    texts = ["un cafe\u0301 noir", "cafe\u0301, cafe\u0301\u0323! e\u0301te\u0301", "caf\u00e9...", "\u0301 a\u0308\u0301"]
+    texts = ["un cafe\u0301 noir", "cafe\u0301, cafe\u0301\u0323! e\u0301te\u0301", "caf\u00e9...", "\u0301 a\u0308\u0301", "T.C. ANKARA BELED\u0130YES\u0130, \u0130STANBUL"]
     assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_words_are_encoded_like_whole_texts():
+    rng = random.Random(11)
+    signs = [*"aEzß\u0130\u0131é日ไ½5²Ⅷ😀'’,.-_!", "\u0301", " ", "\n", "\t", "\u00a0", "'s", "<|endoftext|>"[:3]]
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randrange(1, 30))) for _ in range(3000)]
+    encoder = packing.WordEncoder(tokenizer_path())
+    assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_memory_for_words_is_limited(monkeypatch):
+    """Texts without spaces are new words each time."""
+    monkeypatch.setattr(packing, "CACHED_BYTES", 100_000)
+    encoder = packing.WordEncoder(tokenizer_path())
+    for i in range(20):
+        list(encoder.encode([chr(0x4E00 + i) * 9_000]))
+        assert encoder.bytes < 200_000 and encoder.word_bytes < 200_000
+
+
+def test_numerals_are_no_letters(spark):
+    spoken = spark.createDataFrame([(0, "the house", "en"), (1, "\u00bd", None), (2, "5\u00b2 + \u2462 \u2167", None)], "doc_id long, text string, lang string")
+    found = language_id.predict(spoken, language_id.fit(spoken, tokenizer_path("piece_bpe_32k.model"))).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {0: "en", 1: "und", 2: "und"}
+
+
 def test_licence_statements():
     rules = licenses.signature_rules()
     cases = {
@@ -191,6 +214,7 @@ def test_licence_statements():
         "released into the public\ndomain": {"public-domain"},
         "opendatacommons.org/licenses/by": {"odc-by"},
         "Internet Systems Consortium License": {"isc"},
+        f"Open Data Commons {' ' * 5_000} Open Database License v1.0": {"odbl-1.0"},
     }
     assert {t: {r.label for *_, r in licenses.detect(t.lower().encode(), rules)} for t in cases} == cases
     assert len(rules) > 200 and not any(b" " in r.keyword for r in rules)
@@ -243,6 +267,13 @@ def test_short_and_long_insults_are_learned(spark):
     assert all((r.score >= toxicity.THRESHOLD) == r.toxic for r in found)
 
 
+def test_rare_toxic_texts_are_learned_from_many_labels(spark):
+    """The insults are made up for the test. Few of very many labels are toxic, and the sample is small."""
+    table = spark.range(6000).selectExpr("id as doc_id", "concat('plain words ', id % 37, if(id % 200 = 3, ' you zogger', ' and more')) as text", "int(id % 200 = 3) as toxic")
+    model = toxicity.fit(table, table, most=50)
+    assert toxicity.score(table.drop("toxic"), model).join(table, "doc_id").filter(f"int(score >= {toxicity.THRESHOLD}) != toxic").count() == 0
+
+
 def test_learned_operators_take_odd_rows(spark, docs):
     labels = spark.createDataFrame([(9, 1, 0), (9, 0, 1), (None, 1, 1), (5, None, None)], "doc_id long, toxic int, quality int")
     n = docs.count()
