@@ -80,16 +80,27 @@ def file_schema(table: DataFrame, file_col: str = "source_file") -> T.StructType
     return T.StructType([f for f in table.schema.fields if f.name not in (file_col, "year", "id")])
 
 
-def load_snapshot_folder(spark: SparkSession, folder: str, schema: T.StructType, store_path: str) -> DataFrame:
+def load_snapshot_folder(spark: SparkSession, folder: str, schema: T.StructType, store_path: str, multi_line: bool = False) -> DataFrame:
     """Load the yearly CSVs of ``folder`` into a stored table; return the load columns."""
-    return landing.load_snapshots(spark, folder, schema, store_path).select(*LOAD_COLUMNS)
+    return landing.load_snapshots(spark, folder, schema, store_path, multi_line=multi_line).select(*LOAD_COLUMNS)
 
 
 def materialize_snapshot_folder(
-    spark: SparkSession, folder: str, schema: T.StructType, store_path: str, refresh: bool = False
+    spark: SparkSession, folder: str, schema: T.StructType, store_path: str, refresh: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The stored table at ``store_path``, built from ``folder`` only when no complete copy exists."""
-    return landing.materialize_snapshots(spark, folder, schema, store_path, refresh).select(*LOAD_COLUMNS)
+    return landing.materialize_snapshots(spark, folder, schema, store_path, refresh, multi_line).select(*LOAD_COLUMNS)
+
+
+CHANGING_COLUMNS = (
+    "player_id", "year", "loaded_at", "long_name", "overall", "height_cm", "weight_kg", "mentality_composure", "player_tags",
+)
+
+
+def load_changing_folder(spark: SparkSession, folder: str, schema: T.StructType, store_path: str) -> DataFrame:
+    """Load yearly CSVs whose columns differ into one stored table, null where a file lacks a column."""
+    return landing.load_snapshots(spark, folder, schema, store_path, multi_line=True, allow_changes=True).select(*CHANGING_COLUMNS)
 
 
 EXPORT_COLUMNS = ("player_id", "long_name", "club_name", "player_traits", "value_eur", "dob", "source_file", "loaded_at", "year")

@@ -143,7 +143,8 @@ def _ddl_name(name: str) -> str:
 
 
 def read_snapshot_csvs(
-    spark: SparkSession, folder: str, schema: T.StructType, file_col: str = "source_file", multi_line: bool = False
+    spark: SparkSession, folder: str, schema: T.StructType, file_col: str = "source_file", multi_line: bool = False,
+    allow_changes: bool = False,
 ) -> DataFrame:
     """Every accepted ``players_YY.csv`` in ``folder`` as one DataFrame.
 
@@ -154,7 +155,9 @@ def read_snapshot_csvs(
     file with reordered columns loads the same values. A CSV named like a
     snapshot but not exactly ``players_YY.csv`` is an error; other files are
     ignored. A header naming unknown columns or lacking known ones is an
-    error too. Large yearly files are split across tasks unless
+    error too, unless ``allow_changes`` accepts it: then the table has every
+    column that any file has, null where a file lacks it, and columns
+    without a known type stay text. Large yearly files are split across tasks unless
     ``multi_line`` says that quoted values may hold line breaks.
     """
     files = list_landing(spark, folder)
@@ -171,23 +174,86 @@ def read_snapshot_csvs(
     parts = []
     for header, paths in sorted(by_header.items()):
         names = header.split(",")
-        if sorted(names) != sorted(fields):
-            raise ValueError(f"header of {paths} does not name the snapshot columns")
-        layout = T.StructType([fields[n] for n in names])
+        missing, extra = sorted(set(fields) - set(names)), sorted(set(names) - set(fields))
+        if (missing or extra) and not allow_changes:
+            raise ValueError(f"{', '.join(paths)}: missing columns {missing}, unexpected columns {extra}")
+        layout = T.StructType([fields.get(n, T.StructField(n, T.StringType())) for n in names])
         part = _restore_empty(_csv_reader(spark, layout, multi_line).csv(paths))
         part = part.withColumns(
             {file_col: F.col("_metadata.file_name"), "year": snapshot_year(F.col("_metadata.file_name"))}
         )
-        parts.append(part.select(*[_ddl_name(f.name) for f in schema.fields], file_col, "year"))
+        known = [f.name for f in schema.fields if f.name in names]
+        parts.append(part.select(*map(_ddl_name, known + extra), file_col, "year"))
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=allow_changes)
     return out
 
 
+TYPES = ("int", "bigint", "double", "date", "timestamp", "string")  # from the narrowest; a type's bit is set where it holds a value
+WHOLE = r"^-?(0|[1-9][0-9]*)$"
+DECIMAL = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|-?Infinity)$"
+DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+MOMENT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+
+
+def _types_of(value: Column) -> Column:
+    """The types that hold a text without changing it, one bit each; null for null and empty text."""
+    whole = value.rlike(WHOLE)
+    fits = (
+        F.when(value == "", None)
+        .when(whole & value.try_cast("int").isNotNull(), 0b100111)
+        .when(whole & value.try_cast("bigint").isNotNull(), 0b100110)
+        .when(~whole & value.rlike(DECIMAL), 0b100100)
+        .when(value.rlike(DAY) & value.try_cast("date").isNotNull(), 0b111000)
+        .when(value.rlike(MOMENT) & value.try_cast("timestamp").isNotNull(), 0b110000)
+        .otherwise(0b100000)
+    )
+    return F.when(value.isNotNull(), fits)
+
+
+def find_types(rows: DataFrame) -> DataFrame:
+    """(column_name, data_type, n_values) for every text column of ``rows``, in one pass.
+
+    The type is the first of ``TYPES`` that holds every value of the column; null and empty text are no values, and a
+    column without any is a string.
+    """
+    columns = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)]
+    masks = rows.select(*(_types_of(F.col(_ddl_name(c))).alias(f"m{i}") for i, c in enumerate(columns)))
+    wide = masks.agg(*(f(f"m{i}").alias(f"{n}{i}") for i in range(len(columns)) for n, f in (("all", F.bit_and), ("n", F.count))))
+
+    def first(mask: Column) -> Column:
+        found = F.lit("string")
+        for bit, name in reversed(list(enumerate(TYPES))):
+            found = F.when(mask.bitwiseAND(F.lit(1 << bit)) != 0, name).otherwise(found)
+        return found
+
+    entries = [F.struct(F.lit(c).alias("column_name"), first(F.col(f"all{i}")).alias("data_type"), F.col(f"n{i}").alias("n_values")) for i, c in enumerate(columns)]
+    return wide.select(F.inline(F.array(*entries)))
+
+
+def load_untyped_snapshots(spark: SparkSession, folder: str, store_path: str, multi_line: bool = True) -> DataFrame:
+    """Load the yearly files of ``folder`` without a given schema and store them in the types that their values have.
+
+    Returns what :func:`find_types` found; the stored table has the file name and year besides. The files may
+    differ in their columns.
+    """
+    headers = [f.header for f in list_landing(spark, folder) if f.header is not None]
+    names = list(dict.fromkeys(n for h in headers for n in h.split(",")))
+    text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    rows = read_snapshot_csvs(spark, folder, text, multi_line=multi_line, allow_changes=True)
+    found = find_types(rows.select(*map(_ddl_name, names))).collect()  # one row per column
+    typed = [
+        F.col(_ddl_name(r.column_name)) if r.data_type == "string" else F.nullif(F.col(_ddl_name(r.column_name)), F.lit("")).cast(r.data_type).alias(r.column_name)
+        for r in found
+    ]
+    rows.select(*typed, "source_file", "year").write.mode("overwrite").partitionBy("year").parquet(store_path)
+    return spark.createDataFrame(found, "column_name string, data_type string, n_values bigint")
+
+
 def load_snapshots(
     spark: SparkSession, folder: str, schema: T.StructType, store_path: str, id_col: str = "id",
-    multi_line: bool = False,
+    multi_line: bool = False, allow_changes: bool = False,
 ) -> DataFrame:
     """Combine the yearly files into one stored table with ``year`` and a unique 64-bit ``id``.
 
@@ -196,7 +262,7 @@ def load_snapshots(
     recomputed. The table is stored as Parquet partitioned by year, so
     year filters prune whole folders.
     """
-    rows = read_snapshot_csvs(spark, folder, schema, multi_line=multi_line).withColumn(
+    rows = read_snapshot_csvs(spark, folder, schema, multi_line=multi_line, allow_changes=allow_changes).withColumn(
         id_col, F.monotonically_increasing_id()
     )
     rows.write.mode("overwrite").partitionBy("year").parquet(store_path)
