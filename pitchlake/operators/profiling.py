@@ -220,3 +220,47 @@ def approx_quantiles(
         F.posexplode(F.arrays_zip(q.alias("quantile"), F.col("_values").alias("value"))).alias("_i", "_z"),
         "n_values",
     ).select(*by, "column_name", F.col("_z.quantile").alias("quantile"), F.col("_z.value").alias("value"), "n_values")
+
+
+FREQUENT = 0.01  # share of a column's values from which on the most frequent one is named
+
+
+def _frequent_values(df: DataFrame, columns: Sequence[str], candidates: dict[str, list[str]], counts: dict[str, int]) -> list[tuple]:
+    """(column_name, top_value, top_count) of the columns in which one value holds more than FREQUENT of all, counted exactly."""
+    some = [c for c in columns if candidates[c]]
+    if not some:
+        return []
+    kept = df.select(*(F.when(F.col(c).isin(candidates[c]), F.col(c)).alias(c) for c in some))
+    found = column_modes(kept, some).collect()
+    return [(r.column_name, r.mode_value, r.mode_count) for r in found if r.mode_count > FREQUENT * counts[r.column_name]]
+
+
+def data_report(df: DataFrame) -> DataFrame:
+    """How the values of every column are distributed, in two passes over ``df``.
+
+    The first pass merges sketches: estimated distinct values (within about one percent), mean, deviation and
+    approximate quartiles of numbers, and for texts the candidates for the most frequent value. The
+    second counts these candidates exactly. NaN counts as missing. ``df`` should be stored.
+    """
+    numbers = dict(numeric_columns(df))
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    aggs = []
+    for i, c in enumerate(df.columns):
+        v = _finite(c, numbers[c]) if c in numbers else F.col(c)
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), v.cast("string")), F.lit(14)))
+        aggs += [F.count(v).alias(f"n{i}"), F.coalesce(distinct, F.lit(0)).alias(f"d{i}")]
+        if c in numbers:
+            aggs += [F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"), F.percentile_approx(v.cast("double"), [0.25, 0.5, 0.75], 1_000).alias(f"q{i}")]
+        elif c in texts:
+            aggs.append(F.expr(f"approx_top_k(`{c}`, 200, 2048)").alias(f"t{i}"))
+    wide = df.agg(*aggs).first()  # one row of statistics
+    counts = {c: wide[f"n{i}"] for i, c in enumerate(df.columns)}
+    # The sketch is off by far less than half of FREQUENT, so no value above FREQUENT is left out.
+    likely = {c: [x["item"] for x in wide[f"t{i}"] or [] if x["item"] is not None and x["count"] > FREQUENT / 2 * counts[c]] for i, c in enumerate(df.columns) if c in texts}
+    top = {c: (value, n) for c, value, n in _frequent_values(df, texts, likely, counts)}
+    rows = []
+    for i, c in enumerate(df.columns):
+        mean, std, quartiles = (wide[f"m{i}"], wide[f"s{i}"], wide[f"q{i}"] or [None] * 3) if c in numbers else (None, None, [None] * 3)
+        rows.append((c, counts[c], min(wide[f"d{i}"], counts[c]), mean, std, *quartiles, *top.get(c, (None, None))))
+    schema = "column_name string, n_values bigint, n_distinct bigint, mean double, std double, q25 double, median double, q75 double, top_value string, top_count bigint"
+    return df.sparkSession.createDataFrame(rows, schema)

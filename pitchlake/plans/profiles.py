@@ -272,3 +272,9 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_rows(player_snapshots(spark, data_dir))
     values = cur.select(*[parse_rating(c).alias(c) if c in RATING_COLUMNS else c for c in columns])
     return pairwise_correlations(values, columns)
+
+
+def data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the values of every column are distributed over the current rows."""
+    raw = player_snapshots(spark, data_dir)
+    return profiling.data_report(current_rows(raw).select(*raw.columns).checkpoint())
