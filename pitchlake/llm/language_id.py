@@ -32,7 +32,7 @@ from pitchlake.llm.words import slices
 LANGUAGE_ROWS = 375
 LONGEST_PIECE = 12
 LONGEST_WORD = 48  # longer runs of letters are cut into parts of this size
-CACHED_BYTES = 160 << 20
+CACHED_BYTES = 320 << 20
 LETTERS = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
 
