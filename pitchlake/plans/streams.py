@@ -3,21 +3,19 @@
 Each ``run_*`` drains the files landed so far and stops; calling it again
 with the same work folder resumes from its checkpoint and picks up only
 new files. Each ``*_result`` reads what the job has stored so far. The
-batch ``merge_snapshot_updates`` applies the same change-set table to an
-upsert of newly landed rows.
+batch job ``merge_snapshot_updates`` keeps the same kind of stored table.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchlake.operators import ranking
 from pitchlake.plans.roster import CLUB
-from pitchlake.presets import KEY, VERSION_COLUMN
-from pitchlake.sources import changes
+from pitchlake.presets import VERSION_COLUMN
+from pitchlake.sources.current_table import CurrentTable
 from pitchlake.sources.tables import fresh_path, player_snapshots
 from pitchlake.streaming import snapshots as stream_jobs
 
@@ -30,11 +28,11 @@ CURRENT_COLUMNS = (
 def run_current_table(spark: SparkSession, folder: str, schema: T.StructType, work: str) -> None:
     """Bring the current table under ``work`` up to date with the files in ``folder``."""
     stream = stream_jobs.snapshot_stream(spark, folder, schema)
-    stream_jobs.current_table_stream(stream, f"{work}/current", f"{work}/checkpoints/current")
+    stream_jobs.current_table_stream(stream, CurrentTable(spark, f"{work}/current"), f"{work}/checkpoints/current")
 
 
 def current_table_result(spark: SparkSession, work: str) -> DataFrame:
-    return stream_jobs.read_current_table(spark, f"{work}/current").select(*CURRENT_COLUMNS)
+    return CurrentTable(spark, f"{work}/current").read().select(*CURRENT_COLUMNS)
 
 
 def run_club_counts(spark: SparkSession, folder: str, schema: T.StructType, work: str) -> None:
@@ -47,17 +45,11 @@ def club_counts_result(spark: SparkSession, work: str) -> DataFrame:
     return stream_jobs.read_club_counts(spark, f"{work}/clubs")
 
 
-def _expiring_in_22(rows: pd.DataFrame) -> pd.Series:
-    return (rows["year"] == 22) & (rows["club_contract_valid_until"] == 2023.0)
-
-
 def run_expiring_counts(spark: SparkSession, folder: str, schema: T.StructType, work: str) -> None:
     """Keep counts of snapshot-22 players whose contract ends in 2023, per club."""
     stream = stream_jobs.snapshot_stream(spark, folder, schema)
-    stream_jobs.club_count_stream(
-        stream, f"{work}/expiring", f"{work}/checkpoints/expiring", counts=_expiring_in_22,
-        rule_columns=("club_contract_valid_until",),
-    )
+    expiring = (F.col("year") == 22) & (F.col("club_contract_valid_until") == 2023)
+    stream_jobs.club_count_stream(stream, f"{work}/expiring", f"{work}/checkpoints/expiring", counts=expiring)
 
 
 def expiring_contracts_result(spark: SparkSession, work: str, n: int = 10) -> DataFrame:
@@ -83,18 +75,17 @@ def merge_snapshot_updates(
     """Build the current table from rows loaded before ``cut``, then upsert the rows loaded since.
 
     A later version replaces the stored one, a new player-year is
-    inserted, and merging the same rows a second time stores nothing new.
-    The table is a change-set table (``sources.changes``): each merge adds
-    one batch holding only the rows it inserts or replaces, in one folder per
-    snapshot file, and reads only the folders of the files it touches.
+    inserted, and merging the same rows a second time changes nothing. The
+    table (``sources.current_table``) holds only current rows, with every column
+    and ``year``; a merge reads and rewrites only the parts it touches.
     """
     raw = player_snapshots(spark, data_dir)
-    path = table_path or fresh_path(spark, "current_table")
+    table = CurrentTable(spark, table_path or fresh_path(spark, "current_table"))
     before = raw.filter(F.col(VERSION_COLUMN) < F.lit(cut).cast("timestamp"))
     since = raw.filter(F.col(VERSION_COLUMN) >= F.lit(cut).cast("timestamp"))
     for rows in (before, since, since):
-        changes.upsert(spark, path, rows, KEY, VERSION_COLUMN, partition_col="source_file")
-    return changes.read_latest(spark, path, KEY, VERSION_COLUMN, schema=raw.schema).select(*CURRENT_COLUMNS)
+        table.merge(rows)
+    return table.read().select(*CURRENT_COLUMNS)
 
 
 def club_year_players(cur: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
-"""Tables kept as numbered change sets and read as the newest row per key.
+"""Results of a stream kept as numbered change sets.
 
 A writer stores each batch of new or replaced rows in its own folder,
 ``<path>/changes/batch=<n>``, with overwrite, so writing the same batch
 number again (a retried task, a replayed micro-batch) replaces that batch
-instead of adding to it. Readers take, per key, the row with the greatest
-version over all change sets. Appends cost only the size of the batch; a
-full rewrite is never needed to apply a correction.
+instead of adding to it. Readers combine all change sets.
 """
 
 from __future__ import annotations
@@ -13,11 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from pitchlake.operators.dedup import current_rows
-
 CHANGES = "changes"
 
 
@@ -38,61 +33,3 @@ def read_change_sets(spark: SparkSession, path: str, schema: StructType | None =
     if schema:
         reader = reader.schema(StructType([*schema.fields, StructField("batch", IntegerType())]))
     return reader.parquet(f"{path}/{CHANGES}/batch=*")
-
-
-def read_latest(
-    spark: SparkSession, path: str, key: Sequence[str], version: str, add_year: bool = True, schema: StructType | None = None
-) -> DataFrame:
-    """Per key the newest stored row."""
-    return current_rows(read_change_sets(spark, path, schema).drop("batch"), key, version, add_year=add_year)
-
-
-def next_batch(spark: SparkSession, path: str) -> int:
-    """One more than the highest batch number stored so far (0 for a new table)."""
-    from pitchlake.sources.landing import _fs
-
-    fs, p = _fs(spark, f"{path}/{CHANGES}")
-    if not fs.exists(p):
-        return 0
-    numbers = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p)
-               if s.isDirectory() and s.getPath().getName().startswith("batch=")]
-    return max(numbers, default=-1) + 1
-
-
-def upsert(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    key: Sequence[str],
-    version: str,
-    batch: int | None = None,
-    partition_col: str | None = None,
-) -> int:
-    """Merge ``updates`` into the table at ``path``; return the batch number written.
-
-    Within the updates only the newest row per key counts. It is stored when
-    the key is new or its version is later than the stored one, so merging
-    the same rows again stores nothing new. Only the key and version columns
-    of the stored table are read to decide. With ``partition_col`` (a key
-    column such as the snapshot file), change sets are stored in one folder
-    per value and a merge reads only the folders of the values its updates
-    hold; those few distinct values are the only thing read on the driver.
-    """
-    batch = next_batch(spark, path) if batch is None else batch
-    latest = current_rows(updates, key, version, add_year=False)
-    parts = (partition_col,) if partition_col else ()
-    if batch == 0:
-        write_change_set(latest, path, batch, parts)
-        return batch
-    # Only earlier batches count: this one may have been written before and is written anew.
-    stored = read_change_sets(spark, path, updates.schema).filter(F.col("batch") < batch).drop("batch")
-    if partition_col:
-        touched = [r[0] for r in latest.select(partition_col).distinct().collect()]
-        stored = stored.filter(F.col(partition_col).isin(touched))
-    stored = current_rows(stored.select(*key, version), key, version, add_year=False)
-    stored = stored.select(*key, F.col(version).alias("_stored"))
-    newer = latest.join(stored, list(key), "left").filter(
-        F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
-    ).drop("_stored")
-    write_change_set(newer.select(*latest.columns), path, batch, parts)
-    return batch

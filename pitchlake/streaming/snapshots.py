@@ -1,10 +1,9 @@
 """Structured Streaming jobs over snapshot rows as they land.
 
 Rows arrive as Parquet files in a landing folder, oldest first. Every job
-keeps its state in Spark's state store under a checkpoint folder, so a
-stopped job restarts where it left off; sinks write one folder per
-micro-batch id with overwrite, so a batch that is replayed after a failure
-replaces its own output instead of doubling it.
+records its progress in a checkpoint folder, so a stopped job restarts where
+it left off, and a batch that is replayed after a failure replaces its own
+output instead of doubling it.
 
 * ``current_table_stream``: the current row per (player, file), late
   corrections replacing earlier versions, repeats changing nothing.
@@ -16,26 +15,26 @@ replaces its own output instead of doubling it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitchlake.functions.columns import snapshot_year
-from pitchlake.operators.dedup import current_rows
-from pitchlake.presets import KEY, VERSION_COLUMN
+from pitchlake.operators.dedup import current_rows, with_year
 from pitchlake.sources.changes import read_change_sets, write_change_set
+from pitchlake.sources.current_table import CurrentTable
 
 
-def snapshot_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Landed Parquet files of ``folder`` as a stream, oldest file first."""
+def snapshot_stream(spark: SparkSession, folder: str, schema: T.StructType, bytes_per_batch: int = 64 << 30) -> DataFrame:
+    """Landed Parquet files of ``folder`` as a stream, oldest file first.
+
+    A batch takes as many files as ``bytes_per_batch`` allows, however small they are.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("latestFirst", "false")
         .parquet(folder)
     )
@@ -60,116 +59,50 @@ def _drain(query_builder, checkpoint: str) -> None:
 # ------------------------------------------------------------------ current table
 
 
-def current_table_stream(
-    stream: DataFrame, table_path: str, checkpoint: str, key: Sequence[str] = KEY, version: str = VERSION_COLUMN
-) -> None:
-    """Keep the current row per key up to date from ``stream``; run until the landed files are drained.
+def current_table_stream(stream: DataFrame, table: CurrentTable, checkpoint: str) -> None:
+    """Keep the stored current rows up to date from ``stream``; run until the landed files are drained.
 
-    A streaming ``max_by`` aggregation holds the latest row of every key in
-    the state store. In update mode each micro-batch emits only the keys it
-    touched, each with its latest row so far, and the sink stores them as
-    that batch's change set. A key's newest change therefore always holds
-    its current row, whatever order the versions arrived in.
+    Each micro-batch is one merge. Versions may arrive in any order, and a
+    batch that is repeated after a failure changes nothing.
     """
-    others = [c for c in stream.columns if c not in key]
-    latest = stream.groupBy(*key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
-    rows = latest.select(*key, "_row.*")
-    _drain(rows.writeStream.outputMode("update").foreachBatch(_batch_sink(table_path, lambda b: b)), checkpoint)
+    _drain(stream.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id)), checkpoint)
 
 
-def read_current_table(spark: SparkSession, table_path: str, key: Sequence[str] = KEY, version: str = VERSION_COLUMN):
-    """The current rows: per key the newest stored version, with the snapshot year."""
-    changes = read_change_sets(spark, table_path).drop("batch")
-    return current_rows(changes, key, version)
+# ------------------------------------------------------------------ club counts with retraction
 
+CLUB_YEAR = ("year", "club_team_id", "club_name")
 
-# ------------------------------------------------------------------ club counts with retraction
 
-_STATE_SCHEMA = "loaded_us long, year int, club_team_id double, club_name string, counted boolean"
-_DELTA_SCHEMA = "year int, club_team_id double, club_name string, delta long"
-
-
-def _plain(v):
-    """numpy / pandas scalars to plain Python values, NaN to None."""
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v.item() if hasattr(v, "item") else v
-
-
-def _club_delta_fn(counts: Callable[[pd.DataFrame], pd.Series]):
-    """Per key: emit -1 for the club of a superseded version and +1 for the new one."""
-
-    def update(key, batches, state: GroupState):
-        # Keep only the newest row while the key's rows stream past, so memory stays at one
-        # Arrow batch even when a key arrives with very many copies.
-        newest = None
-        for batch in batches:
-            if len(batch) == 0:
-                continue
-            top = batch.loc[[batch["loaded_us"].idxmax()]]
-            if newest is None or top["loaded_us"].iloc[0] > newest["loaded_us"].iloc[0]:
-                newest = top
-        if newest is None:
-            return iter([])
-        loaded, year, club_id, club_name = (_plain(newest[c].iloc[0]) for c in ("loaded_us", "year", "club_team_id", "club_name"))
-        out = []
-        if state.exists:
-            old_loaded, old_year, old_id, old_name, old_counted = state.get
-            if loaded <= old_loaded:
-                return iter([])
-            if old_counted:
-                out.append((old_year, old_id, old_name, -1))
-        counted = bool(counts(newest).iloc[0])
-        if counted:
-            out.append((year, club_id, club_name, 1))
-        state.update((loaded, year, club_id, club_name, counted))
-        if not out:
-            return iter([])
-        frame = pd.DataFrame(out, columns=["year", "club_team_id", "club_name", "delta"])
-        return iter([frame.astype({"year": "int32", "club_team_id": "float64", "delta": "int64"})])
-
-    return update
-
-
-def club_count_stream(
-    stream: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    counts: Callable[[pd.DataFrame], pd.Series] | None = None,
-    key: Sequence[str] = KEY,
-    rule_columns: Sequence[str] = (),
-) -> None:
+def club_count_stream(stream: DataFrame, out_path: str, checkpoint: str, counts: Column | None = None) -> None:
     """Keep player counts per (year, club) from ``stream``; corrections move players between clubs.
 
-    ``applyInPandasWithState`` keeps, per (player, file), the version that
-    currently counts. A newer version emits -1 for the club it leaves and +1
-    for the one it joins; an older or repeated version emits nothing. Each
-    micro-batch's deltas are summed per club before they are stored, so the
-    stored change sets grow with the number of clubs touched, not rows.
-    ``counts`` decides from a version's row (with ``rule_columns``) whether
-    it counts at all; by default every version does.
+    The version of each (player, file) that counts so far is kept in a
+    ``CurrentTable`` of a few columns. A newer version takes one player from
+    the club it replaces and adds one to its own; older and repeated versions
+    change nothing. The sums per club are stored per batch before the table
+    moves on, so a batch repeated after a failure finds the table as it was
+    and stores the same sums again. ``counts`` is a condition on a version's
+    row (with its ``year``) that decides whether it counts; by default all do.
     """
-    rule = counts or (lambda df: pd.Series(True, index=df.index))
-    rows = stream.select(
-        *key, F.unix_micros("loaded_at").alias("loaded_us"), snapshot_year("source_file").alias("year"),
-        "club_team_id", "club_name", *rule_columns,
-    )
-    deltas = rows.groupBy(*key).applyInPandasWithState(
-        _club_delta_fn(rule), _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    table = CurrentTable(stream.sparkSession, f"{out_path}/counted")
+    condition = F.lit(True) if counts is None else F.coalesce(counts, F.lit(False))
+    rows = with_year(stream).select(*table.key, table.version_column, *CLUB_YEAR, condition.alias("counted"))
 
-    def summed(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("year", "club_team_id", "club_name").agg(F.sum("delta").alias("delta"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = table.changes(batch, batch_id, carry=[*CLUB_YEAR, "counted"])
+        left = F.struct(*[F.col(f"previous.{c}").alias(c) for c in (*CLUB_YEAR, "counted")], F.lit(-1).alias("delta"))
+        joined = F.struct(*CLUB_YEAR, "counted", F.lit(1).alias("delta"))
+        deltas = changed.select(F.inline(F.array(left, joined))).filter("counted")
+        write_change_set(deltas.groupBy(*CLUB_YEAR).agg(F.sum("delta").alias("delta")), out_path, batch_id)
+        table.merge(batch, batch_id)
 
-    _drain(deltas.writeStream.outputMode("append").foreachBatch(_batch_sink(out_path, summed)), checkpoint)
+    _drain(rows.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_club_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """(year, club_team_id, club_name, players) from the stored deltas; empty clubs are left out."""
     deltas = read_change_sets(spark, out_path)
-    counts = deltas.groupBy("year", "club_team_id", "club_name").agg(F.sum("delta").cast("bigint").alias("players"))
+    counts = deltas.groupBy(*CLUB_YEAR).agg(F.sum("delta").cast("bigint").alias("players"))
     return counts.filter(F.col("players") != 0)
 
 

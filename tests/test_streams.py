@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from pitchlake.plans import streams
-from pitchlake.sources import changes
+from pitchlake.sources.current_table import CurrentTable
 from tests.conftest import assert_same_bag, odd_dir
 
 SCHEMA = (
@@ -62,29 +62,46 @@ def test_expiring_counts_follow_corrections(spark, tmp_path):
     assert got == [(20.0, "B", 1)]
 
 
-def test_upsert_is_idempotent(spark, tmp_path):
-    path = str(tmp_path / "table")
-    first = spark.createDataFrame(FILES[0], SCHEMA)
-    second = spark.createDataFrame(FILES[1], SCHEMA)
-    key, version = ("player_id", "source_file"), "loaded_at"
-    changes.upsert(spark, path, first, key, version)
-    changes.upsert(spark, path, second, key, version)
-    n = changes.upsert(spark, path, second, key, version)
-    assert spark.read.parquet(f"{path}/changes/batch={n}").count() == 0
-    got = {r.player_id: r.overall for r in changes.read_latest(spark, path, key, version).collect()}
-    assert got == {1: 71, 2: 60, 3: 65}
+def test_merging_again_changes_nothing(spark, tmp_path):
+    table = CurrentTable(spark, str(tmp_path / "table"))
+    first, second = (spark.createDataFrame(f, SCHEMA) for f in FILES)
+    table.merge(first)
+    merged = table.merge(second)
+    assert table.merge(second) == merged and table.merge(first) == merged
+    assert {(r.player_id, r.year): r.overall for r in table.read().collect()} == {(1, 22): 71, (2, 22): 60, (3, 21): 65}
+    stored = sum(spark.read.parquet(f"{table.path}/{f}").count() for f in merged.folders.values())
+    assert stored == 3  # superseded rows are gone
 
 
-def test_writing_a_batch_again_keeps_its_rows(spark, tmp_path):
-    def rows(*values):
-        return spark.createDataFrame(list(values), "player_id int, overall int, version int")
+def test_readers_keep_their_version_during_a_merge(spark, tmp_path):
+    table = CurrentTable(spark, str(tmp_path / "table"), buckets=2)
+    table.merge(spark.createDataFrame(FILES[0], SCHEMA))
+    old = table.read()  # planned before the merge, run after it
+    table.merge(spark.createDataFrame(FILES[1], SCHEMA))
+    assert {r.player_id: r.overall for r in old.collect()} == {1: 70, 2: 60, 3: 65}
+    assert {r.player_id: r.overall for r in table.read().collect()} == {1: 71, 2: 60, 3: 65}
+    assert table.superseded_folders(keep=2) == [] and len(table.superseded_folders(keep=1)) == 1
 
-    path, key = str(tmp_path / "table"), ["player_id"]
-    changes.upsert(spark, path, rows((1, 70, 1), (2, 60, 1)), key, "version", batch=0)
+
+def test_a_repeated_batch_sees_the_table_before_it(spark, tmp_path):
+    table = CurrentTable(spark, str(tmp_path / "table"))
+    table.merge(spark.createDataFrame(FILES[0], SCHEMA), 0)
     for _ in range(2):
-        changes.upsert(spark, path, rows((1, 71, 2), (3, 50, 2)), key, "version", batch=1)
-    got = {r.player_id: r.overall for r in changes.read_latest(spark, path, key, "version", add_year=False).collect()}
-    assert got == {1: 71, 2: 60, 3: 50}
+        changed = table.changes(spark.createDataFrame(FILES[1], SCHEMA), 1, carry=["club_name"]).collect()
+        assert [(r.player_id, r.club_name, r.previous.club_name) for r in changed] == [(1, "B", "A")]
+        table.merge(spark.createDataFrame(FILES[1], SCHEMA), 1)
+    with pytest.raises(ValueError, match="already holds"):
+        table.merge(spark.createDataFrame(FILES[1], SCHEMA), 0)
+
+
+def test_keys_and_versions_can_be_null_and_columns_can_join(spark, tmp_path):
+    table = CurrentTable(spark, str(tmp_path / "table"))
+    table.merge(spark.createDataFrame([], "player_id long, source_file string, loaded_at timestamp, overall int"))
+    assert table.read().count() == 0
+    made = "player_id long, source_file string, loaded_at timestamp, overall int"
+    table.merge(spark.createDataFrame([(None, None, None, 1), (7, "a b/c.csv", t(1), 2)], made))
+    table.merge(spark.createDataFrame([(None, None, t(2), 3, "x")], f"{made}, note string"))
+    assert {(r.player_id, r.overall, r.note) for r in table.read().collect()} == {(None, 3, "x"), (7, 2, None)}
 
 
 @pytest.mark.parametrize("cut", ["1990-01-01 00:00:00", "2021-01-01 00:00:00", "2100-01-01 00:00:00"])
