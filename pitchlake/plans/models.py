@@ -99,6 +99,28 @@ FROM scored WHERE split = 'validation' GROUP BY 1
 """
 
 
+def residual_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth curve through the validation residuals, one point per distinct potential.
+
+    Prediction and residual follow from two whole ratings, so the rows are first
+    counted by these: the curve is fitted to at most a few thousand counted
+    pairs, however many rows there are.
+    """
+    rows = _scored(spark, data_dir).filter((F.col("split") == "validation") & F.col("residual").isNotNull())
+    pairs = rows.groupBy("potential", "prediction", "residual").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    if pairs.empty:
+        return spark.createDataFrame([], CURVE_SCHEMA)
+    x, curve = regression.smooth_curve(*(pairs[c].to_numpy() for c in ("prediction", "residual", "n")))
+    smoothed = dict(zip(x, curve))
+    points = pairs.groupby(["potential", "prediction"], as_index=False)["n"].sum()
+    return spark.createDataFrame(
+        [(int(r.potential), float(r.prediction), int(r.n), float(smoothed[r.prediction])) for r in points.itertuples()], CURVE_SCHEMA
+    )
+
+
+CURVE_SCHEMA = "potential int, prediction double, n_rows bigint, smoothed double"
+
+
 def rmse_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the single-feature model on train, validation and test."""
     return regression.rmse_by_group(_scored(spark, data_dir), "overall", ["split"])

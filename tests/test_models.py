@@ -76,3 +76,29 @@ def test_score_latest_year(spark):
         F.sqrt(F.avg((F.col("overall") - F.lit(train_mean)) ** 2)).alias("b"),
     ).first()
     assert got.m <= 0.5 * got.b
+
+
+def plain_lowess(x, y):
+    """LOWESS row by row, with span 2/3 and three robust passes."""
+    k, trust = 2 * len(x) // 3, np.ones(len(x))
+    for _ in range(4):
+        fit = np.empty(len(x))
+        for i, x0 in enumerate(x):
+            away = np.abs(x - x0)
+            h = np.sort(away)[k - 1]
+            w = trust * (np.where(away < h, (1 - (away / h) ** 3) ** 3, 0) if h else away == 0)
+            a = np.stack([np.ones(len(x)), x - x0], axis=1) * np.sqrt(w)[:, None]
+            fit[i] = np.linalg.lstsq(a, y * np.sqrt(w), rcond=None)[0][0]
+        e = np.abs(y - fit)
+        trust = np.where(e < 6 * np.median(e), (1 - (e / (6 * np.median(e))) ** 2) ** 2, 0)
+    return fit
+
+
+@pytest.mark.parametrize("where", ["sf", "odd"])
+def test_residual_curve_equals_lowess_row_by_row(spark, where):
+    d = sf_dir("0.001") if where == "sf" else odd_dir()
+    rows = models.prediction_residuals(spark, d).filter("split = 'validation' and residual is not null").toPandas()
+    want = dict(zip(rows.prediction.round(9), plain_lowess(rows.prediction.to_numpy(), rows.residual.to_numpy())))
+    got = models.residual_curve(spark, d).collect()
+    assert sum(r.n_rows for r in got) == len(rows) and len(got) == len(want)
+    assert all(abs(r.smoothed - want[round(r.prediction, 9)]) < 1e-6 for r in got)
