@@ -178,3 +178,15 @@ def test_random_forms_partition_the_rows(spark):
     assert 100 < sampling.sample_rows(df, 0.1, seed=5).count() < 300
     keyed = sampling.sample_rows(df, 0.1, seed=5, keys=["player_id"])
     assert sorted(r.player_id for r in keyed.collect()) == sorted(r.player_id for r in keyed.repartition(7).collect())
+
+
+def test_impute_mean_job_fills_with_truncated_means(spark):
+    filled = prep.impute_mean(spark, odd_dir()).toPandas().pivot(index=list(prep.KEYS), columns="column_name", values="value")
+    parsed = prep.cleaning.parse_ratings(prep.current(spark, odd_dir()), RATING_COLUMNS).select(*prep.KEYS, *filled.columns)
+    given = parsed.toPandas().set_index(list(prep.KEYS)).astype(float)
+    whole = {f.name for f in parsed.schema.fields if f.dataType.simpleString() in ("int", "bigint")}
+    assert len(filled) == len(given) and given.isna().any().any() and len(whole) > 30
+    for c in filled.columns:
+        mean = given[c].mean()
+        want = given[c].fillna(int(mean) if c in whole else mean)
+        assert (filled[c] - want).abs().max() < 1e-6 * max(1, abs(mean)), c
