@@ -38,8 +38,14 @@ REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
 
 
+def arrow_uri(path: str) -> str:
+    """``path`` with the scheme that Arrow knows for the stores that Hadoop calls s3a and s3n."""
+    scheme, mark, rest = path.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else path
+
+
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def record_id(page_id: int | None, digest: str) -> str:
@@ -161,6 +167,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
-    spark.read.parquet(posixpath.join(path, "manifest"))  # written last: fails if the archive is not complete
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
+    manifest = spark.read.parquet(posixpath.join(path, "manifest"))  # written last: fails if the archive is not complete
+    names = [r.file for r in manifest.select("file").collect()]  # as many as a listing of the folder gives
+    if not names:
+        return spark.createDataFrame([], RECORDS)
+    files = spark.read.format("binaryFile").load([posixpath.join(path, name) for name in names])
     return files.select("content").mapInArrow(parse, RECORDS)

@@ -220,6 +220,16 @@ def test_licence_statements():
     assert len(rules) > 200 and not any(b" " in r.keyword for r in rules)
 
 
+def test_archive_readers_follow_the_manifest(spark, tmp_path):
+    path = f"{tmp_path}/archive"
+    warc.write_archive(spark.createDataFrame([(1, "http://a.example/", "<p>made up</p>")], "page_id long, url string, html string"), path)
+    (tmp_path / "archive" / "pages-99999-00000.warc.gz").write_bytes(b"left by a failed run, made up for the test")
+    assert [r.page_id for r in warc.read_archive(spark, path).collect()] == [1]
+    warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/none")
+    assert warc.read_archive(spark, f"{tmp_path}/none").count() == 0
+    assert [warc.arrow_uri(p) for p in ("s3a://b/x", "s3://b/x", "/x", "file:///x")] == ["s3://b/x", "s3://b/x", "/x", "file:///x"]
+
+
 def test_archive_round_trip(spark, tmp_path):
     html = [("a", "<p>é</p>"), ("b", "<p>é</p>"), (None, None), ("c d\n", ""), ("e", "x" * 100_000), ("f", "<p>é</p>")]
     pages = [(i, *p) for i, p in enumerate(html)] + [(5, *html[5])]
