@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROLL_BYTES = 32 << 20
+READ_BYTES = 1 << 13
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # RFC 4122: names that are URLs
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -131,10 +132,16 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
 
 def records_of(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of each gzipped record."""
-    while data:
-        unpacker = zlib.decompressobj(31)
-        raw = unpacker.decompress(data) + unpacker.flush()
-        data = unpacker.unused_data
+    view, at = memoryview(data), 0
+    while at < len(view):
+        unpacker, parts = zlib.decompressobj(31), []
+        while not unpacker.eof:  # in small pieces: what follows the record is copied each time
+            piece = view[at : at + READ_BYTES]
+            if not piece:
+                raise ValueError("the last record is cut off")
+            parts.append(unpacker.decompress(piece))
+            at += len(piece) - len(unpacker.unused_data)
+        raw = b"".join(parts)
         head, _, rest = raw.partition(b"\r\n\r\n")
         headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         yield headers, rest[: int(headers["Content-Length"])]
