@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.functions.columns import parse_rating
 from pitchlake.operators.dedup import current_rows
+from pitchlake.operators.lineup import best_lineups
 from pitchlake.operators.neighbours import nearest_rows
+from pitchlake.plans.roster import current_players
 from pitchlake.sources.tables import player_snapshots
 
+# The places of a 4-4-2 formation, named as the rating columns of players.
+FOUR_FOUR_TWO = ("gk", "lb", "lcb", "rcb", "rb", "lm", "lcm", "rcm", "rm", "ls", "rs")
+
 FIRST_DETAIL, LAST_DETAIL = "attacking_crossing", "goalkeeping_reflexes"
 
 
@@ -28,3 +34,14 @@ def similar_players(spark: SparkSession, data_dir: str, count: int = 10) -> Data
     return near.select(
         "player_id", F.col("group").alias("year"), "position", F.col("other").alias("similar_player_id"), "distance"
     )
+
+
+def national_best_eleven(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every nation and year, the eleven with the highest sum of ratings at the places of a 4-4-2.
+
+    A player can fill a place where their rating is known. A nation that can't fill all places in a
+    year has no rows for it.
+    """
+    cur = current_players(spark, data_dir).filter(F.col("nationality_id").isNotNull() & F.col("year").isNotNull())
+    ratings = {p: parse_rating(p) for p in FOUR_FOUR_TWO}
+    return best_lineups(cur, ["nationality_id", "year"], "player_id", ratings)
