@@ -26,12 +26,15 @@ def column_rules(specs: list[tuple], columns: list[str]) -> dict[str, Column]:
     return rules
 
 
-def split_by_rules(spark: SparkSession, rows: DataFrame, rules: dict[str, Column], path: str) -> DataFrame:
-    """``rows`` with their ``violations``, stored in one pass as ``status`` accepted and rejected."""
+def split_by_rules(spark: SparkSession, rows: DataFrame, rules: dict[str, Column], path: str, within: tuple[str, ...] = ()) -> DataFrame:
+    """``rows`` with their ``violations``, stored in one pass as ``status`` accepted and rejected.
+
+    With ``within``, the folders of each status lie in those of these columns' values.
+    """
     broken = F.array_compact(F.array(*[F.when(broken, F.lit(rule)) for rule, broken in rules.items()]))
     checked = rows.withColumn("violations", broken.cast("array<string>"))
     checked = checked.withColumn("status", F.when(F.size("violations") == 0, "accepted").otherwise("rejected"))
-    checked.write.mode("overwrite").partitionBy("status").parquet(path)
+    checked.write.mode("overwrite").partitionBy(*within, "status").parquet(path)
     return spark.read.schema(checked.schema).parquet(path)
 
 

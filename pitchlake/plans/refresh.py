@@ -10,7 +10,6 @@ names are never read.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +22,9 @@ from pitchlake.presets import KEY, VERSION_COLUMN
 from pitchlake.sources.current_table import PREVIOUS, CurrentTable
 from pitchlake.sources.tables import fresh_path, player_snapshots
 
+MONTH = "run_month"
 COUNTS = ("n_landed", "n_repeated", "n_rejected", "n_inserted", "n_replaced", "n_superseded", "n_current")
-LOG_SCHEMA = ", ".join(["run_month string", *(f"{c} bigint" for c in COUNTS), "checked_path string", "answers_path string"])
+LOG_SCHEMA = ", ".join([f"{MONTH} string", *(f"{c} bigint" for c in COUNTS), "checked_path string", "answers_path string"])
 
 
 class MonthlyRefresh:
@@ -42,37 +42,42 @@ class MonthlyRefresh:
         return self.spark.read.schema(LOG_SCHEMA).parquet(path.toString())
 
     def run_open_months(self, landed: DataFrame) -> None:
-        """Run every month that has landed rows and no finished run, oldest first."""
-        in_utc = F.to_utc_timestamp(VERSION_COLUMN, F.current_timezone())
-        months = landed.groupBy(F.date_format(in_utc, "yyyy-MM").alias("month")).count().collect()
-        finished = {r.run_month for r in self.log().select("run_month").collect()}
-        for month, n_landed in sorted((r.month, r["count"]) for r in months if r.month is not None):
-            if month not in finished:
-                self.run(month, n_landed, landed)
+        """Run every month that has landed rows and no finished run, oldest first.
 
-    def run(self, month: str, n_landed: int, landed: DataFrame) -> None:
+        All open months are read and checked in one pass, so catching up on years of rows
+        doesn't read them once a month.
+        """
+        in_utc = F.to_utc_timestamp(VERSION_COLUMN, F.current_timezone())
+        rows = landed.withColumn(MONTH, F.date_format(in_utc, "yyyy-MM")).filter(F.col(MONTH).isNotNull())
+        finished = [r[0] for r in self.log().select(MONTH).collect()]
+        rows = rows.filter(~F.col(MONTH).isin(finished)) if finished else rows
+        n_landed = {r[0]: r[1] for r in rows.groupBy(MONTH).count().collect()}
+        if not n_landed:
+            return
+        folder = f"{self.work}/checked/{uuid.uuid4().hex}"
+        versions = current_rows(rows, [*KEY, VERSION_COLUMN], add_year=False).hint("rebalance", MONTH)
+        checked = split_by_rules(self.spark, versions, self.rules, folder, (MONTH,))
+        n_checked = {(r[0], r[1]): r[2] for r in checked.groupBy(MONTH, "status").count().collect()}
+        for month in sorted(n_landed):
+            accepted = checked.filter((F.col(MONTH) == month) & (F.col("status") == "accepted")).drop(MONTH, "status", "violations")
+            n_accepted, n_rejected = (n_checked.get((month, status), 0) for status in ("accepted", "rejected"))
+            self.run(month, accepted, n_landed[month], n_accepted, n_rejected, f"{folder}/{MONTH}={month}")
+
+    def run(self, month: str, accepted: DataFrame, n_landed: int, n_accepted: int, n_rejected: int, checked_path: str) -> None:
+        """Merge a month's accepted versions, answer from the new table, and log the run."""
         year, number = map(int, month.split("-"))
-        start = datetime(year, number, 1, tzinfo=timezone.utc)
-        end = datetime(year + number // 12, number % 12 + 1, 1, tzinfo=timezone.utc)
-        rows = landed.filter((F.col(VERSION_COLUMN) >= F.lit(start)) & (F.col(VERSION_COLUMN) < F.lit(end)))
-        versions = current_rows(rows, [*KEY, VERSION_COLUMN], add_year=False)
-        folder = f"{self.work}/runs/{month}-{uuid.uuid4().hex}"
-        checked = split_by_rules(self.spark, versions, self.rules, f"{folder}/checked")
-        accepted = checked.filter("status = 'accepted'").drop("status", "violations")
-        n = {r.status: r["count"] for r in checked.groupBy("status").count().collect()}
-        n_accepted, n_rejected = n.get("accepted", 0), n.get("rejected", 0)
-
         version = year * 12 + number
         changes = self.table.changes(accepted, version)
         n_changed, n_inserted = changes.agg(F.count(F.lit(1)), F.count_if(F.col(PREVIOUS).isNull())).first()
         self.table.merge(accepted, version)
         current = self.table.read()
-        roster_report_of(current).coalesce(1).write.parquet(f"{folder}/answers")
+        answers_path = f"{self.work}/answers/{month}-{uuid.uuid4().hex}"
+        roster_report_of(current).coalesce(1).write.parquet(answers_path)
         counts = (
             n_landed, n_landed - n_accepted - n_rejected, n_rejected, n_inserted, n_changed - n_inserted,
             n_accepted - n_changed, current.count(),
         )
-        entry = self.spark.createDataFrame([(month, *counts, f"{folder}/checked", f"{folder}/answers")], LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(month, *counts, checked_path, answers_path)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.work}/log")
 
 
@@ -85,4 +90,4 @@ def monthly_refresh(spark: SparkSession, data_dir: str, work: str | None = None)
     rules = column_rules(spec_rows(spark, data_dir), landed.columns)
     refresh = MonthlyRefresh(spark, work or fresh_path(spark, "monthly_refresh"), rules)
     refresh.run_open_months(landed)
-    return refresh.log().select("run_month", *COUNTS)
+    return refresh.log().select(MONTH, *COUNTS)
