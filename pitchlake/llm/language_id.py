@@ -38,13 +38,20 @@ UNKNOWN = "und"
 
 
 def vocabulary(path: str) -> dict[str, int]:
-    """Lower-cased pieces of a SentencePiece model, with a mark before those that begin a word; 0 is any other character."""
+    """Lower-cased pieces of a SentencePiece model, with a mark before those that begin a word; 0 is any other character.
+
+    What pieces begin with is listed too, as 0 where it is no piece itself, so that a search can stop early.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower().replace("▁", "^") for i in range(model.get_piece_size())}
     wanted = sorted(p for p in pieces if len(p) <= LONGEST_PIECE and LETTERS.fullmatch(p.removeprefix("^")))
-    return {p: i for i, p in enumerate(wanted, 1)}
+    return with_beginnings({p: i for i, p in enumerate(wanted, 1)})
+
+
+def with_beginnings(pieces: dict[str, int]) -> dict[str, int]:
+    return {p[:n]: 0 for p in pieces for n in range(1, len(p))} | pieces
 
 
 class Lattice(NamedTuple):
@@ -58,7 +65,8 @@ class Lattice(NamedTuple):
 
 
 def lattice(words: list[str], pieces: dict[str, int]) -> Lattice:
-    edges: list[tuple[int, int, int, int]] = []
+    """The pieces in ``words``; ``pieces`` must list their beginnings too (``with_beginnings``)."""
+    edges: list[int] = []  # four numbers each
     size = []
     get = pieces.get
     for at, word in enumerate(words):
@@ -66,11 +74,13 @@ def lattice(words: list[str], pieces: dict[str, int]) -> Lattice:
         n = len(word)
         size.append(n)
         for i in range(n):
-            edges.append((at, i, i + 1, get(word[i], 0)))
+            edges += (at, i, i + 1, get(word[i], 0))
             for j in range(i + 2, min(n, i + LONGEST_PIECE) + 1):
                 p = get(word[i:j])
+                if p is None:
+                    break
                 if p:
-                    edges.append((at, i, j, p))
+                    edges += (at, i, j, p)
     return Lattice(*np.array(edges, dtype=np.int32).reshape(-1, 4).T, np.array(size, dtype=np.int64))
 
 
@@ -106,7 +116,8 @@ def backward(cut: Lattice, chance: np.ndarray) -> np.ndarray:
 
 def learn_pieces(words: list[str], counts: np.ndarray, pieces: dict[str, int], rounds: int = 4) -> np.ndarray:
     """Piece probabilities [piece, language] from word counts [word, language]."""
-    chance = np.full((len(pieces) + 1, counts.shape[1]), 1 / (len(pieces) + 1))
+    n_pieces = max(pieces.values(), default=0) + 1
+    chance = np.full((n_pieces, counts.shape[1]), 1 / n_pieces)
     cuts = [(at, lattice(words[at : at + 20_000], pieces)) for at in range(0, len(words), 20_000)]
     for _ in range(rounds):
         used = np.full_like(chance, 0.01)
