@@ -145,7 +145,8 @@ def nearest_rows(
     )
     same = F.col("group").eqNullSafe(F.col("of")) & (F.col("tree") == F.col("tree_")) & (F.col("leaf") == F.col("leaf_"))
     share_of = F.pmod(F.xxhash64(item, "tree"), F.col("shares")).alias("share")
-    dealt = placed.join(parts, same).select("group", item, "vector", "tree", "part", share_of)
+    # Spark can't tell the size of arrays, so without the hint it may take the rows for the smaller side.
+    dealt = placed.join(F.broadcast(parts), same).select("group", item, "vector", "tree", "part", share_of)
     item_type = rows.schema[item].dataType.simpleString()
     met = dealt.groupBy("group", "tree", "part", "share").applyInArrow(
         _nearest_in_leaf(item, "vector", count),

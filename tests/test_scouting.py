@@ -44,6 +44,12 @@ def test_many_leaves_stay_close_to_the_truth(spark):
     assert all(found[i + 1] <= 1.1 * want[i] for i in range(10))
 
 
+def test_only_the_small_table_of_leaves_is_broadcast(spark):
+    plan = scouting.similar_players(spark, sf_dir("0.01"))._jdf.queryExecution().executedPlan().toString()
+    join = next(line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+    assert "BuildRight" in join
+
+
 def test_equal_rows_small_groups_and_none(spark):
     made = "team string, id long, v array<double>"
     rows = [("many", i, [1.0, 1.0]) for i in range(300)] + [("many", 300 + i, [float(i), 9.0]) for i in range(5)]
