@@ -1,7 +1,8 @@
 """Yearly snapshot files: listing, header checks and loading into one table.
 
 A landing folder holds one headered CSV per year, ``players_YY.csv``, next
-to files that must be left out. Loading reads every accepted file in one
+to files that must be left out. A large year may come as a folder of that name
+with several headered CSV files, as :func:`write_csv` makes them. Loading reads every accepted file in one
 Spark job per distinct header layout, binds columns by name (never by
 position), tags rows with the year from the file name, adds a unique row id
 and stores the result partitioned by year.
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 from pitchlake.functions.columns import snapshot_year
 
 SNAPSHOT_NAME = re.compile(r"^players_(\d{2})\.csv$")
+SNAPSHOT_PATH = r"/(players_\d{2}\.csv)(/part-[^/]*)?$"
+ROWS_PER_FILE = 100_000  # about 100 MB of snapshot rows: values may span lines, so one task reads a whole file
 
 # Options that make a CSV copy read back exactly: quotes doubled inside
 # quoted fields, no trimming, microsecond timestamps. Whether records may span
@@ -109,18 +112,22 @@ def _fs(spark: SparkSession, path: str):
 def list_landing(spark: SparkSession, folder: str) -> list[LandedFile]:
     """Files directly in ``folder`` (not recursive), with the first line of each snapshot file.
 
-    Only names and one header line per file reach the driver: one entry per
-    yearly file, whatever the size of the files.
+    A folder named ``*.csv`` counts as one file in parts. Only names and one header
+    line per file reach the driver: one entry per yearly file, whatever the size of the files.
     """
     jvm = spark.sparkContext._jvm
     fs, root = _fs(spark, folder)
     out = []
     for status in fs.listStatus(root):
-        if status.isDirectory():
-            continue
         path = status.getPath()
         name = path.getName()
-        header = _first_line(jvm, fs, path) if SNAPSHOT_NAME.match(name) else None
+        first = path
+        if status.isDirectory():
+            parts = [s.getPath() for s in fs.listStatus(path) if s.getPath().getName().startswith("part-")]
+            if not name.endswith(".csv") or not parts:
+                continue
+            first = parts[0]
+        header = _first_line(jvm, fs, first) if SNAPSHOT_NAME.match(name) else None
         out.append(LandedFile(path.toString(), name, header))
     return out
 
@@ -179,9 +186,8 @@ def read_snapshot_csvs(
             raise ValueError(f"{', '.join(paths)}: missing columns {missing}, unexpected columns {extra}")
         layout = T.StructType([fields.get(n, T.StructField(n, T.StringType())) for n in names])
         part = _restore_empty(_csv_reader(spark, layout, multi_line).csv(paths))
-        part = part.withColumns(
-            {file_col: F.col("_metadata.file_name"), "year": snapshot_year(F.col("_metadata.file_name"))}
-        )
+        file_name = F.regexp_extract("_metadata.file_path", SNAPSHOT_PATH, 1)
+        part = part.withColumns({file_col: file_name, "year": snapshot_year(file_name)})
         known = [f.name for f in schema.fields if f.name in names]
         parts.append(part.select(*map(_ddl_name, known + extra), file_col, "year"))
     out = parts[0]
@@ -289,10 +295,10 @@ def materialize_snapshots(
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headered CSV files that read back unchanged.
 
-    No index column is added; each task writes its own file, so the write
-    and a later read stay parallel.
+    No index column is added; each task writes its own files of at most
+    ``ROWS_PER_FILE`` rows, so the write and a later read stay parallel.
     """
-    df.write.mode("overwrite").options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"}).csv(path)
+    df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"}).csv(path)
 
 
 # What the reader returns for a quoted empty field (""), so that it stays apart
@@ -325,7 +331,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` with the given schema.
 
     NULL was written as an empty field and the empty string as "", and the
-    two read back apart. Values may span lines; the folder holds one file
-    per writing task, so the read stays parallel across files.
+    two read back apart. Values may span lines, so each file is read by one task.
     """
     return _restore_empty(_csv_reader(spark, schema, multi_line=True).csv(path))

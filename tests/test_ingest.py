@@ -69,6 +69,14 @@ def test_load_aligns_columns_by_name(spark, tmp_path):
     assert set(out.select("source_file").distinct().toPandas().source_file) == {"players_15.csv", "players_19.csv"}
 
 
+def test_a_year_in_parts_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_FILE", 1)
+    landing.write_csv(spark.createDataFrame(ROWS, SCHEMA).coalesce(1), str(tmp_path / "landing" / "players_17.csv"))
+    assert len(list(tmp_path.glob("landing/players_17.csv/part-*"))) == len(ROWS)
+    got = landing.read_snapshot_csvs(spark, str(tmp_path / "landing"), SCHEMA, multi_line=True)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(((*r, "players_17.csv", 17) for r in ROWS), key=str)
+
+
 def test_bad_snapshot_name_is_an_error(spark, tmp_path):
     folder = _landing(spark, str(tmp_path))
     (tmp_path / "landing" / "players_2021.csv").write_text("x\n")
