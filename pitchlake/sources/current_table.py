@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchlake.operators.dedup import current_rows
+from pitchlake.operators.dedup import current_rows, with_year
 from pitchlake.presets import KEY, VERSION_COLUMN
 
 PREVIOUS = "previous"
@@ -107,7 +107,7 @@ class CurrentTable:
                 raise ValueError(f"{self.path} already holds version {newest.number}, so {number} can't be merged")
             return newest
         buckets = newest.buckets if newest else self.buckets
-        rows = current_rows(updates, self.key, self.version_column)
+        rows = with_year(updates)
         folders: dict[str, str] = {}
         if newest is not None:
             changed = self._parts_of(self.changes(updates), buckets)
@@ -117,12 +117,9 @@ class CurrentTable:
             rows = self._rows(newest, changed).unionByName(
                 rows.filter(self._part(buckets).isin(changed)), allowMissingColumns=True
             )
-            rows = current_rows(rows, self.key, self.version_column)
         number = number if number is not None else (newest.number + 1 if newest else 0)
         folder = f"data/{number:08d}-{uuid.uuid4().hex}"
-        # Rebalancing splits large parts over several tasks and joins small ones.
-        placed = rows.withColumn("part", self._part(buckets)).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        self._current_by_part(rows, buckets).write.partitionBy("part").parquet(f"{self.path}/{folder}")
         folders |= {name.split("=", 1)[1]: f"{folder}/{name}" for name in self._names(folder) if name.startswith("part=")}
         stored = TableVersion(number, buckets, rows.schema, folders)
         self._publish(stored)
@@ -135,6 +132,14 @@ class CurrentTable:
         file_name = F.regexp_replace(F.coalesce(F.col(self.file_column), F.lit("")), "[^A-Za-z0-9._-]", "_")
         return F.concat(file_name, F.lit("-"), F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("string"))
 
+    def _current_by_part(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """The current ones of ``rows`` with their ``part``.
+
+        All versions of a key belong to one part, so they meet where that part is written and the wide rows move once.
+        """
+        placed = rows.withColumn("part", self._part(buckets)).repartition("part")
+        return current_rows(placed, ["part", *self.key], self.version_column, add_year=False)
+
     def _parts_of(self, rows: DataFrame, buckets: int) -> list[str]:
         """The parts that ``rows`` fall into: at most buckets times snapshot files."""
         return [r[0] for r in rows.select(self._part(buckets)).distinct().collect()]

@@ -6,6 +6,7 @@ import pytest
 
 from pitchlake.plans import streams
 from pitchlake.sources.current_table import CurrentTable
+from pitchlake.sources.tables import player_snapshots
 from tests.conftest import assert_same_bag, odd_dir
 
 SCHEMA = (
@@ -110,3 +111,9 @@ def test_merge_gives_the_current_rows_for_any_cut(spark, cut):
 
     merged = streams.merge_snapshot_updates(spark, odd_dir(), cut)
     assert_same_bag(merged.collect(), [tuple(r) for r in latest_snapshot_rows(spark, odd_dir()).drop("versions").collect()])
+
+
+def test_a_merge_moves_the_rows_once(spark, tmp_path):
+    rows = player_snapshots(spark, sf_dir("0.01"))
+    plan = CurrentTable(spark, str(tmp_path))._current_by_part(rows, 16)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
