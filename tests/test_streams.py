@@ -6,7 +6,6 @@ import pytest
 
 from pitchlake.plans import streams
 from pitchlake.sources.current_table import CurrentTable
-from pitchlake.sources.tables import player_snapshots
 from tests.conftest import assert_same_bag, odd_dir
 
 SCHEMA = (
@@ -114,6 +113,6 @@ def test_merge_gives_the_current_rows_for_any_cut(spark, cut):
 
 
 def test_a_merge_moves_the_rows_once(spark, tmp_path):
-    rows = player_snapshots(spark, sf_dir("0.01"))
+    rows = spark.createDataFrame(FILES[0], SCHEMA)
     plan = CurrentTable(spark, str(tmp_path))._current_by_part(rows, 16)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
