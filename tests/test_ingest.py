@@ -96,9 +96,11 @@ def test_materialize_reuses_complete_copy_and_rebuilds_incomplete(spark, tmp_pat
     assert (tmp_path / "store" / "_SUCCESS").exists()
 
 
-def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
+def test_csv_round_trip_keeps_odd_text(spark, tmp_path, monkeypatch):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    landing.write_csv(df, str(tmp_path / "csv"))
+    monkeypatch.setattr(landing, "ROWS_PER_FILE", 2)
+    landing.write_csv(df.coalesce(1), str(tmp_path / "csv"))
+    assert len(list(tmp_path.glob("csv/part-*"))) == 2  # a task reads whole files, so these stay small
     back = landing.read_csv(spark, str(tmp_path / "csv"), SCHEMA)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(ROWS, key=str)
 
