@@ -96,6 +96,14 @@ def test_materialize_reuses_complete_copy_and_rebuilds_incomplete(spark, tmp_pat
     assert (tmp_path / "store" / "_SUCCESS").exists()
 
 
+def test_materialize_takes_a_year_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_FILE", 2)
+    landing.write_csv(spark.createDataFrame(ROWS, SCHEMA).coalesce(1), str(tmp_path / "landing" / "players_18.csv"))
+    for _ in range(2):
+        stored = landing.materialize_snapshots(spark, str(tmp_path / "landing"), SCHEMA, str(tmp_path / "store"), multi_line=True)
+        assert sorted((r.player_id, r.source_file, r.year) for r in stored.collect()) == [(i, "players_18.csv", 18) for i in (1, 2, 3, 4)]
+
+
 def test_csv_round_trip_keeps_odd_text(spark, tmp_path, monkeypatch):
     df = spark.createDataFrame(ROWS, SCHEMA)
     monkeypatch.setattr(landing, "ROWS_PER_FILE", 2)
