@@ -34,3 +34,19 @@ def test_differing_columns_are_the_callers_choice(spark, folder):
         landing.read_snapshot_csvs(spark, folder, schema, multi_line=True)
     rows = {r.id: r for r in landing.read_snapshot_csvs(spark, folder, schema, multi_line=True, allow_changes=True).collect()}
     assert rows[1].born == "2001-02-03" and rows[3].born is None and rows[3].big == 3_000_000_000 and rows[2].big is None
+
+
+@pytest.fixture
+def folder_in_parts(tmp_path):
+    """Two years in parts, the older one without the column ``foot``."""
+    for name, text in {"players_20.csv/part-0.csv": "id\n1\n", "players_20.csv/part-1.csv": "id\n2\n", "players_21.csv/part-0.csv": "id,foot\n3,Left\n"}.items():
+        path = tmp_path / "landing" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, encoding="utf-8")
+    return str(tmp_path / "landing")
+
+
+def test_years_in_parts_may_differ_in_columns(spark, folder_in_parts):
+    schema = T.StructType.fromDDL("id int, foot string")
+    rows = landing.read_snapshot_csvs(spark, folder_in_parts, schema, multi_line=True, allow_changes=True).collect()
+    assert sorted((r.id, r.foot, r.year) for r in rows) == [(1, None, 20), (2, None, 20), (3, "Left", 21)]
