@@ -50,3 +50,8 @@ def test_years_in_parts_may_differ_in_columns(spark, folder_in_parts):
     schema = T.StructType.fromDDL("id int, foot string")
     rows = landing.read_snapshot_csvs(spark, folder_in_parts, schema, multi_line=True, allow_changes=True).collect()
     assert sorted((r.id, r.foot, r.year) for r in rows) == [(1, None, 20), (2, None, 20), (3, "Left", 21)]
+
+
+def test_types_are_found_from_years_in_parts(spark, folder_in_parts, tmp_path):
+    found = landing.load_untyped_snapshots(spark, folder_in_parts, f"{tmp_path}/stored").collect()
+    assert {r.column_name: (r.data_type, r.n_values) for r in found} == {"id": ("int", 3), "foot": ("string", 1)}
