@@ -16,15 +16,16 @@ once each; row order has no influence.
 from __future__ import annotations
 
 import bisect
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -33,92 +34,98 @@ from pitchlake.llm.words import slices
 
 CAPACITY = 2048
 CLOSING_ID = 0
-CACHED_BYTES = 150 << 20  # of stretches, and as much again of runs of letters
+CACHED_BYTES = 100 << 20  # of words that a worker remembers
 ENTRY_BYTES = 200
+MARKS = "¡«»¿‐-‧‰-⁞"  # besides those of ASCII
 NUMBERING_SPLITS = 256
 
 
 class WordEncoder:
-    """Token ids of texts, remembering the ids of what stands between spaces.
+    """Token ids of texts, remembering the ids of words.
 
-    For tokenizers that drop white space and never join letters with other
-    characters; each such stretch then has the same ids wherever it stands.
-    Letters and the marks after them are remembered apart, except for combining
-    marks, which the tokenizer may join with the letter before; lower-casing İ makes one.
+    For byte-level tokenizers that lower-case, drop white space and never join letters with other
+    characters. What stands between white space is looked up as a run of letters and the marks after
+    it, or whole if it holds anything else. Combining marks are such, since the tokenizer may join them
+    with the letter before; so are letters that it turns into a letter and a combining mark.
     """
 
-    WORD = regex.compile(r"(\p{L}+)([^\s\p{L}\p{M}\p{N}']*)")
-
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenize = self.tokenizer.model.tokenize
+        letters = filter(str.isalpha, map(chr, range(1 << 16)))
+        marked = "".join(c for c in letters if unicodedata.category(unicodedata.normalize("NFC", c).lower()[-1])[0] == "M")
+        self.pattern = rf"^(?P<letters>[^\x00-@\[-`{{-\x7f{marked}{MARKS}]+)(?P<marks>[!-&(-/:-@\[-`{{-~{MARKS}]*)$"
         self._clear()
-        self._clear_words()
-
-    def _clear_words(self) -> None:
-        self.words: dict[str, bytes] = {"": b""}  # ids as 32-bit numbers, a fraction of the size of lists
-        self.word_bytes = 0
 
     def _clear(self) -> None:
-        self.bytes = 0
+        self.word_bytes = 0
+        self.bytes = 0  # of their ids
         self.index: dict[str, int] = {"": 0}
-        self.ids: list[np.ndarray] = [np.zeros(0, np.uint32)]
+        self.ids = np.zeros(0, np.uint32)
         self.length = np.zeros(1, np.int64)
         self.offset = np.zeros(1, np.int64)
 
-    def _encode_words(self, words: set[str]) -> None:
-        """Ids of runs of letters, and of runs of marks."""
-        new = [w for w in words if w not in self.words]
-        ready = self.tokenizer.normalizer.normalize_str(" ".join(new))
-        split = self.tokenizer.pre_tokenizer.pre_tokenize_str(ready)
-        if len(split) == len(new):
-            ids = ([t.id for t in self.tokenizer.model.tokenize(w)] for w, _ in split)
-        else:
-            ids = (e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False))
-        self.words.update(zip(new, (array("I", x).tobytes() for x in ids), strict=True))
-        self.word_bytes += ENTRY_BYTES * len(new) + 8 * sum(map(len, new))
-
-    def _learn(self, stretches: list[str]) -> None:
-        parts = [m.groups() if "İ" not in x and (m := self.WORD.fullmatch(x)) else None for x in stretches]
-        self._encode_words({y.lower() if y.isascii() else y for x in parts if x for y in x if y})
-        other = [x for x, y in zip(stretches, parts, strict=True) if not y]
-        odd = iter(self.tokenizer.encode_batch(other, add_special_tokens=False))
-        ids = []
-        for part in parts:
-            if part:
-                a, b = part
-                ids.append(self.words[a.lower() if a.isascii() else a] + self.words[b])
-            else:
-                ids.append(array("I", next(odd).ids).tobytes())
-        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        at = len(self.index)
-        self.bytes += ENTRY_BYTES * len(ids) + 4 * sum(map(len, stretches)) + 4 * int(length.sum())
-        self.index.update(zip(stretches, range(at, at + len(ids)), strict=True))
-        start = self.offset[-1] + self.length[-1]
-        self.ids.append(np.frombuffer(b"".join(ids), np.uint32))
-        self.offset = np.concatenate([self.offset, start + np.cumsum(length) - length])
+    def _ids_of(self, words: list[str]) -> Iterator[list[int]]:
+        """The ids of words that are all plain letters, all letters, or neither."""
+        if words[0].isalpha():
+            ready = words
+            if not words[0].isascii():
+                text = self.tokenizer.normalizer.normalize_str(" ".join(words))
+                ready = [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+            if len(ready) == len(words):
+                return ([t.id for t in self.tokenize(w)] for w in ready)
+        return (e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False))
+
+    def _learn(self, words: set[str]) -> None:
+        kinds: dict[tuple[bool, bool], list[str]] = {}
+        for word in words:
+            letters = word.isalpha()
+            kinds.setdefault((letters, letters and word.isascii()), []).append(word)
+        ids, length = array("I"), array("q")
+        for kind in kinds.values():
+            for found in self._ids_of(kind):
+                ids.extend(found)
+                length.append(len(found))
+            self.index.update(zip(kind, range(len(self.index), len(self.index) + len(kind)), strict=True))
+        self.word_bytes += ENTRY_BYTES * len(words) + 4 * sum(map(len, words))
+        self.bytes += 4 * len(ids)
+        length = np.array(length, np.int64)
+        self.offset = np.concatenate([self.offset, len(self.ids) + np.cumsum(length) - length])
         self.length = np.concatenate([self.length, length])
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The numbers of words, which are learned if they are new."""
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        at = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            words = [words[i] for i in new.tolist()]
+            self._learn(set(words))
+            at[new] = [self.index[w] for w in words]
+        return at
+
+    def encode(self, texts: pa.Array | list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        if self.bytes > CACHED_BYTES:
+        if self.bytes + self.word_bytes > CACHED_BYTES:
             self._clear()
-        if self.word_bytes > CACHED_BYTES:
-            self._clear_words()
-        split = [x.replace("\n", " ").split(" ") for x in texts]
-        stretches = list(chain.from_iterable(split))
-        at = np.fromiter(map(self.index.get, stretches, repeat(-1)), np.int64, len(stretches))
-        new = np.flatnonzero(at < 0).tolist()
-        if new:
-            self._learn(sorted({stretches[i] for i in new}))
-            self.ids = [np.concatenate(self.ids)]
-            at[new] = [self.index[stretches[i]] for i in new]
-        length = self.length[at]
-        ends = np.cumsum(length)
-        ids = self.ids[0][np.repeat(self.offset[at] - ends + length, length) + np.arange(length.sum())]
-        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
-        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        stretches = split.flatten().dictionary_encode()
+        found = pc.extract_regex(stretches.dictionary, self.pattern)
+        found = pc.if_else(pc.utf8_is_alpha(pc.struct_field(found, "letters")), found, None)
+        words = pc.coalesce(pc.ascii_lower(pc.struct_field(found, "letters")), stretches.dictionary)
+        marks = pc.struct_field(found, "marks").fill_null("").dictionary_encode()
+        parts = np.column_stack([self._look_up(words), self._look_up(marks.dictionary)[marks.indices.to_numpy()]]).ravel()
+        length = self.length[parts]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        ids = self.ids[np.repeat(self.offset[parts] - ends[:-1], length) + np.arange(ends[-1])]
+        ids = pa.ListArray.from_arrays(pa.array(ends[::2], pa.int32()), pa.array(ids)).take(stretches.indices)
+        bounds = ids.offsets.to_numpy()[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        ids = ids.values.to_numpy()
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             yield ids[a:b]
 
 
@@ -136,7 +143,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         for batch in batches:
             for part in slices(batch, 1):
                 rows = []
-                for row, ids in enumerate(encoder.encode(part.column(1).fill_null("").to_pylist())):
+                for row, ids in enumerate(encoder.encode(part.column(1))):
                     ids = np.append(ids, np.uint32(CLOSING_ID)).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         cut = ids[start : start + capacity]

@@ -183,6 +183,22 @@ def test_words_are_encoded_like_whole_texts():
     assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_letters_that_become_a_letter_and_a_mark():
+    """The tokenizer joins such a mark with the signs that follow."""
+    encoder = packing.WordEncoder(tokenizer_path())
+    texts = ["\u0915\u0958! \u0958\u0915!", "\ufb2a\u2014 \u05e9\ufb2a...", "\u201cword\u201d word\u2026 word\u2019s \u00abword\u00bb", ""]
+    assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_a_word_is_remembered_once():
+    """Case and the signs behind a word make no new entry, which keeps workers small."""
+    encoder = packing.WordEncoder(tokenizer_path())
+    list(encoder.encode(["Harbour harbour, HARBOUR! harbour. (harbour)"]))
+    known = encoder.bytes + encoder.word_bytes
+    list(encoder.encode(["harbour! Harbour, HARBOUR."]))
+    assert encoder.bytes + encoder.word_bytes == known
+
+
 def test_memory_for_words_is_limited(monkeypatch):
     """Texts without spaces are new words each time."""
     monkeypatch.setattr(packing, "CACHED_BYTES", 100_000)
