@@ -34,7 +34,7 @@ from pitchlake.llm.words import slices
 
 CAPACITY = 2048
 CLOSING_ID = 0
-CACHED_BYTES = 100 << 20  # of words that a worker remembers
+CACHED_BYTES = 64 << 20  # of words that a worker remembers
 ENTRY_BYTES = 200
 MARKS = "¡«»¿‐-‧‰-⁞"  # besides those of ASCII
 NUMBERING_SPLITS = 256
@@ -139,6 +139,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     """One row per piece: id, piece, start, length and ids_crc32."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker process left
         encoder = shared_encoder(tokenizer)
         for batch in batches:
             for part in slices(batch, 1):
