@@ -243,5 +243,24 @@ def fitted_scales(model: PipelineModel) -> list[float]:
     return [float(x) for x in scaler.std.toArray()]
 
 
+FIXED_STAGES = 2  # the first stages, which learn nothing: parsing ratings and position lists
+
+
+def parse_inputs(df: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """``df`` after the stages that learn nothing. Store it: every later pass then reads numbers instead of parsing texts."""
+    return PipelineModel(feature_pipeline(spec).getStages()[:FIXED_STAGES]).transform(df)
+
+
+def fit_parsed(parsed: DataFrame, spec: FeatureSpec, unseen_as_extra: bool = False) -> PipelineModel:
+    """The preparation fitted on rows of :func:`parse_inputs`; it applies to unparsed rows like that of :func:`fit_features`."""
+    stages = feature_pipeline(spec, unseen_as_extra).getStages()
+    return PipelineModel([*stages[:FIXED_STAGES], *Pipeline(stages=stages[FIXED_STAGES:]).fit(parsed).stages])
+
+
+def transform_parsed(model: PipelineModel, parsed: DataFrame) -> DataFrame:
+    """What ``model`` makes of rows that :func:`parse_inputs` has parsed already."""
+    return PipelineModel(model.stages[FIXED_STAGES:]).transform(parsed)
+
+
 def fit_features(df: DataFrame, spec: FeatureSpec, unseen_as_extra: bool = False) -> PipelineModel:
     return feature_pipeline(spec, unseen_as_extra).fit(df)

@@ -8,6 +8,9 @@ re-read of that copy, not a re-run of the deduplication.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from pitchlake.presets import (
     FeatureSpec,
     feature_spec_from_rows,
 )
+from pitchlake.session import small_methods
 from pitchlake.sources.tables import fresh_path, player_snapshots
 
 KEYS = ("player_id", "year")
@@ -113,10 +117,24 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [c for c in spec.continuous if c != "year"]
     cur = current(spark, data_dir).select(*KEYS, *cols)
     parsed = cleaning.parse_ratings(cur, [c for c in cols if c in RATING_COLUMNS])
-    model = features.Imputer(strategy="mean", inputCols=cols, outputCols=cols).fit(parsed)
-    stored = store_and_read(model.transform(parsed), fresh_path(spark, "impute_mean"))
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols]
-    return stored.select(*KEYS, F.inline(F.array(*entries)))
+    with small_methods(spark):
+        parsed = parsed.checkpoint(eager=True)  # the means and the fill each take a pass
+        model = features.Imputer(strategy="mean", inputCols=cols, outputCols=cols).fit(parsed)
+        stored = store_and_read(model.transform(parsed), fresh_path(spark, "impute_mean"))
+    return long_form(stored, cols)
+
+
+def long_form(df: DataFrame, columns: Sequence[str], at_once: int = 8) -> DataFrame:
+    """(keys, column_name, value as a double), one row per row and column.
+
+    A few columns at a time: the stored copy is read by column anyway, and the JVM doesn't
+    compile the one large method that all columns together would need.
+    """
+    def part(some: Sequence[str]) -> DataFrame:
+        entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in some]
+        return df.select(*KEYS, F.inline(F.array(*entries)))
+
+    return reduce(DataFrame.union, [part(columns[i : i + at_once]) for i in range(0, len(columns), at_once)])
 
 
 def fill_constants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,20 +236,25 @@ SELECT player_id, year, {SPLIT_CASE_SQL} AS split FROM cur
 # ---------------------------------------------------------------- the feature pipeline
 
 
-def feature_inputs(spark: SparkSession, data_dir: str, spec: FeatureSpec, split: bool = False) -> DataFrame:
+def feature_inputs(spark: SparkSession, data_dir: str, spec: FeatureSpec) -> DataFrame:
     """Narrow current rows for the feature pipeline, checkpointed for the multi-pass fit."""
-    cur = current(spark, data_dir)
-    if split:
-        cur = assign_splits(cur)
-    return features.feature_inputs(cur, spec).checkpoint(eager=True)
+    return features.feature_inputs(current(spark, data_dir), spec).checkpoint(eager=True)
+
+
+def parsed_inputs(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The feature pipeline's narrow input with its texts parsed, checkpointed once for all passes of a fit."""
+    with small_methods(rows.sparkSession):
+        return features.parse_inputs(features.feature_inputs(rows, spec), spec).checkpoint(eager=True)
 
 
 def fitted_feature_table(spark: SparkSession, data_dir: str, split: bool = False):
     """(spec, fitted pipeline, transformed rows) fitted on all current rows."""
     spec = player_spec(spark, data_dir)
-    rows = feature_inputs(spark, data_dir, spec, split)
-    model = features.fit_features(rows, spec)
-    return spec, model, model.transform(rows)
+    cur = current(spark, data_dir)
+    rows = parsed_inputs(assign_splits(cur) if split else cur, spec)
+    with small_methods(spark):
+        model = features.fit_parsed(rows, spec)
+    return spec, model, features.transform_parsed(model, rows)
 
 
 NOMINAL_INDEXES_SQL = f"""
@@ -304,7 +327,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name and sample standard deviation of every feature position: the scaler's fitted state."""
     spec = player_spec(spark, data_dir)
-    model = features.fit_features(feature_inputs(spark, data_dir, spec), spec)
+    with small_methods(spark):
+        model = features.fit_parsed(parsed_inputs(current(spark, data_dir), spec), spec)
     names = features.feature_names(model, spec)
     stds = features.fitted_scales(model)
     rows = [(i, n, s) for i, (n, s) in enumerate(zip(names, stds))]
@@ -337,8 +361,9 @@ def saved_features_roundtrip(spark: SparkSession, data_dir: str, model_path: str
 def train_fitted_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features with every statistic fitted on the training split only, applied to all splits."""
     spec = player_spec(spark, data_dir)
-    rows = feature_inputs(spark, data_dir, spec, split=True)
-    model = features.fit_features(rows.filter(F.col("split") == "train"), spec, unseen_as_extra=True)
-    return features.as_arrays(model.transform(rows), features.FEATURES).select(
+    rows = parsed_inputs(assign_splits(current(spark, data_dir)), spec)
+    with small_methods(spark):
+        model = features.fit_parsed(rows.filter(F.col("split") == "train"), spec, unseen_as_extra=True)
+    return features.as_arrays(features.transform_parsed(model, rows), features.FEATURES).select(
         *KEYS, "split", "outcome", "features"
     )
