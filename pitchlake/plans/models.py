@@ -7,7 +7,7 @@ the shared folder (or a caller-given path) together with what it needs.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pitchlake.operators import features, regression
 from pitchlake.plans import preparation as prep
 from pitchlake.plans.roster import CURRENT_ROWS_SQL
 from pitchlake.presets import SEED
+from pitchlake.session import small_methods
 from pitchlake.sources.tables import fresh_path
 
 REG_PARAM = 0.001
@@ -209,11 +210,12 @@ def score_snapshot_year(
     Categories first seen in the scored year take an extra index.
     """
     spec = prep.player_spec(spark, data_dir)
-    rows = features.feature_inputs(prep.current(spark, data_dir), spec).checkpoint(eager=True)
+    rows = prep.parsed_inputs(prep.current(spark, data_dir), spec)
     train = rows.filter(F.col("year").isin(*list(train_years)))
-    prepare = features.feature_pipeline(spec, unseen_as_extra=True)
-    full = Pipeline(stages=[*prepare.getStages(), linear_estimator()]).fit(train)
     path = model_path or fresh_path(spark, "year_model")
-    full.write().overwrite().save(path)
-    scored = PipelineModel.load(path).transform(rows.filter(F.col("year") == score_year))
+    with small_methods(spark):
+        prepare = features.fit_parsed(train, spec, unseen_as_extra=True)
+        table = features.transform_parsed(prepare, train).select("outcome", features.FEATURES).checkpoint(eager=True)
+    PipelineModel([*prepare.stages, linear_estimator().fit(table)]).write().overwrite().save(path)
+    scored = features.transform_parsed(PipelineModel.load(path), rows.filter(F.col("year") == score_year))
     return scored.select(*prep.KEYS, "prediction")
