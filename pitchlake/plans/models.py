@@ -149,8 +149,15 @@ SELECT player_id, year, prediction FROM scored WHERE split = 'test'
 
 def feature_rows_with_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """feature_table rows (fitted on all current rows) with their split, checkpointed."""
-    _, _, table = prep.fitted_feature_table(spark, data_dir, split=True)
-    return table.select(*prep.KEYS, "split", "outcome", features.FEATURES).checkpoint(eager=True)
+    return named_feature_rows(spark, data_dir)[0]
+
+
+def named_feature_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The rows of :func:`feature_rows_with_splits` and the name of every feature position."""
+    spec, model, table = prep.fitted_feature_table(spark, data_dir, split=True)
+    with small_methods(spark):
+        rows = table.select(*prep.KEYS, "split", "outcome", features.FEATURES).checkpoint(eager=True)
+    return rows, features.feature_names(model, spec)
 
 
 def train_evaluate(rows: DataFrame, estimator, name: str, model_path: str) -> tuple[object, DataFrame]:
@@ -191,10 +198,8 @@ def tree_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance-reduction importance of every named feature position in the fitted tree."""
-    spec, pipeline_model, table = prep.fitted_feature_table(spark, data_dir, split=True)
-    rows = table.select(*prep.KEYS, "split", "outcome", features.FEATURES)
+    rows, names = named_feature_rows(spark, data_dir)
     model = tree_estimator().fit(rows.filter(F.col("split") == "train"))
-    names = features.feature_names(pipeline_model, spec)
     return spark.createDataFrame(
         regression.named_importances(model.featureImportances, names),
         "feature_index int, feature_name string, importance double",
