@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FIRST_LOOK = 16  # one in so many keys shows most columns that a key doesn't determine
+
 
 def determined_columns(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> list[str]:
     """Those of ``columns`` in which no two rows with an equal ``key`` differ.
@@ -15,7 +17,14 @@ def determined_columns(rows: DataFrame, key: Sequence[str], columns: Sequence[st
     Null equals only null and NaN only NaN. The smallest and largest value of each key
     are compared, which Spark combines before the shuffle, so a key that holds a large part of
     the rows is no burden. The values are wrapped in structs because these order nulls too.
+
+    A column that differs within one of a few keys is settled, so only the columns that pass there are compared for all keys.
     """
+    few = rows.filter(F.pmod(F.xxhash64(*key), F.lit(FIRST_LOOK)) == 0)
+    return _equal_within(rows, key, _equal_within(few, key, columns))
+
+
+def _equal_within(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> list[str]:
     if not columns:
         return []
     ends = [end(F.struct(F.col(c))).alias(f"{end.__name__}_{i}") for i, c in enumerate(columns) for end in (F.min, F.max)]
@@ -46,6 +55,15 @@ def join_tables(fact: DataFrame, tables: Mapping[str, DataFrame], keys: Mapping[
     return fact
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that stand for a row's values in ``columns``; nulls count with their place.
+
+    Two different rows share them about once in 10^38 comparisons, and they cross the network in place of wide rows.
+    """
+    values = [*map(F.col, columns), *[F.col(c).isNull() for c in columns]]
+    return F.struct(*[F.xxhash64(F.lit(seed), *values).alias(f"h{seed}") for seed in (0, 1)])
+
+
 def count_differences(left: DataFrame, right: DataFrame, key: Sequence[str]) -> int:
     """Rows of two tables with unique ``key`` that the other one lacks or holds with another value."""
     a, b = (df.select(*key, F.struct(*[F.col(c) for c in left.columns]).alias("row")) for df in (left, right))
