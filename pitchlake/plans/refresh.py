@@ -4,12 +4,14 @@ Below one work folder lie the current table (``current``), each run's checked ro
 roster answers, and the log of finished runs. A run's log row is written last and names
 the folders of that run. A run that stopped before has no log row and is done again, with
 the same result: the table knows which version each run made, and folders that no log row
-names are never read.
+names are never read. While a run answers from its version of the table, the next month is
+merged already.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,26 +60,36 @@ class MonthlyRefresh:
         versions = current_rows(rows, [*KEY, VERSION_COLUMN], add_year=False).hint("rebalance", MONTH)
         checked = split_by_rules(self.spark, versions, self.rules, folder, (MONTH,))
         n_checked = {(r[0], r[1]): r[2] for r in checked.groupBy(MONTH, "status").count().collect()}
-        for month in sorted(n_landed):
-            accepted = checked.filter((F.col(MONTH) == month) & (F.col("status") == "accepted")).drop(MONTH, "status", "violations")
-            n_accepted, n_rejected = (n_checked.get((month, status), 0) for status in ("accepted", "rejected"))
-            self.run(month, accepted, n_landed[month], n_accepted, n_rejected, f"{folder}/{MONTH}={month}")
-
-    def run(self, month: str, accepted: DataFrame, n_landed: int, n_accepted: int, n_rejected: int, checked_path: str) -> None:
-        """Merge a month's accepted versions, answer from the new table, and log the run."""
+        with ThreadPoolExecutor(1) as beside:
+            before: Future | None = None
+            for month in sorted(n_landed):
+                accepted = checked.filter((F.col(MONTH) == month) & (F.col("status") == "accepted")).drop(MONTH, "status", "violations")
+                n_accepted, n_rejected = (n_checked.get((month, status), 0) for status in ("accepted", "rejected"))
+                version, n_changed, n_inserted = self.merge(month, accepted)
+                counts = (n_landed[month], n_landed[month] - n_accepted - n_rejected, n_rejected, n_inserted, n_changed - n_inserted, n_accepted - n_changed)
+                if before:
+                    before.result()  # a run that fails ends the later ones
+                before = beside.submit(self.finish, month, version, counts, f"{folder}/{MONTH}={month}")
+            before.result()
+
+    def merge(self, month: str, accepted: DataFrame) -> tuple[int, int, int]:
+        """Merge a month's accepted versions; return the table's version after it and how many rows it changed and inserted."""
         year, number = map(int, month.split("-"))
         version = year * 12 + number
-        changes = self.table.changes(accepted, version)
-        n_changed, n_inserted = changes.agg(F.count(F.lit(1)), F.count_if(F.col(PREVIOUS).isNull())).first()
-        self.table.merge(accepted, version)
-        current = self.table.read()
+        per_part = self.table.changes(accepted, version).groupBy(self.table.part().alias("part")).agg(
+            F.count(F.lit(1)), F.count_if(F.col(PREVIOUS).isNull())
+        ).collect()  # at most one row per part of the table
+        empty = self.table.newest(below=version + 1) is None
+        if (per_part or empty) and not self.table.holds(version):
+            self.table.merge(accepted, version, [r[0] for r in per_part])
+        return version, sum(r[1] for r in per_part), sum(r[2] for r in per_part)
+
+    def finish(self, month: str, version: int, counts: tuple[int, ...], checked_path: str) -> None:
+        """Answer the roster questions from the table as the month left it, and log the run."""
+        current = self.table.read(self.table.newest(below=version + 1).number)
         answers_path = f"{self.work}/answers/{month}-{uuid.uuid4().hex}"
         roster_report_of(current).coalesce(1).write.parquet(answers_path)
-        counts = (
-            n_landed, n_landed - n_accepted - n_rejected, n_rejected, n_inserted, n_changed - n_inserted,
-            n_accepted - n_changed, current.count(),
-        )
-        entry = self.spark.createDataFrame([(month, *counts, checked_path, answers_path)], LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(month, *counts, current.count(), checked_path, answers_path)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.work}/log")
 
 

@@ -50,6 +50,7 @@ class CurrentTable:
     ):
         self.spark, self.path, self.key, self.version_column = spark, path.rstrip("/"), list(key), version
         self.file_column, self.buckets = file_column, buckets
+        self._loaded: dict[int, TableVersion] = {}
 
     # -------------------------------------------------------------- reading
 
@@ -94,12 +95,13 @@ class CurrentTable:
         later = F.coalesce(new > old, old.isNull() & new.isNotNull())
         return latest.join(stored, same_key, "left").filter(F.col(PREVIOUS).isNull() | later).select(*latest.columns, PREVIOUS)
 
-    def merge(self, updates: DataFrame, number: int | None = None) -> TableVersion:
+    def merge(self, updates: DataFrame, number: int | None = None, changed: Sequence[str] | None = None) -> TableVersion:
         """Insert the rows of new keys and replace rows that have a later version; return the newest version.
 
         Merging the same rows again changes nothing. A stream passes its
         batch's id as ``number``: a batch that is repeated after a failure then
-        finds its version stored and leaves it.
+        finds its version stored and leaves it. ``changed`` names the parts of the rows that
+        ``changes`` found, if the caller knows them already.
         """
         newest = self.newest()
         if newest is not None and number is not None and number <= newest.number:
@@ -110,7 +112,7 @@ class CurrentTable:
         rows = with_year(updates)
         folders: dict[str, str] = {}
         if newest is not None:
-            changed = self._parts_of(self.changes(updates), buckets)
+            changed = self._parts_of(self.changes(updates), buckets) if changed is None else list(changed)
             if not changed:
                 return newest
             folders = dict(newest.folders)
@@ -125,8 +127,17 @@ class CurrentTable:
         self._publish(stored)
         return stored
 
+    def holds(self, number: int) -> bool:
+        """Whether version ``number`` is stored."""
+        return number in self._numbers()
+
     # -------------------------------------------------------------- parts and manifests
 
+    def part(self) -> Column:
+        """Name of the part that a row belongs to."""
+        newest = self.newest()
+        return self._part(newest.buckets if newest else self.buckets)
+
     def _part(self, buckets: int) -> Column:
         """Name of a row's part; made of characters that a folder name keeps as they are."""
         file_name = F.regexp_replace(F.coalesce(F.col(self.file_column), F.lit("")), "[^A-Za-z0-9._-]", "_")
@@ -162,10 +173,15 @@ class CurrentTable:
         return [int(n.removesuffix(".json")) for n in self._names("versions") if n.endswith(".json")]
 
     def _load(self, number: int) -> TableVersion:
-        _, path = self._fs(f"versions/{number:08d}.json")
-        text = self.spark.read.text(path.toString(), wholetext=True).first()[0]
-        held = json.loads(text)
-        return TableVersion(number, held["buckets"], StructType.fromJson(held["schema"]), held["folders"])
+        if number not in self._loaded:  # a stored version never changes
+            fs, path = self._fs(f"versions/{number:08d}.json")
+            source = fs.open(path)
+            try:
+                held = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+            finally:
+                source.close()
+            self._loaded[number] = TableVersion(number, held["buckets"], StructType.fromJson(held["schema"]), held["folders"])
+        return self._loaded[number]
 
     def _publish(self, version: TableVersion) -> None:
         """Write the manifest under another name, then rename it, so that it appears whole or not at all."""

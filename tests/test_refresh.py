@@ -61,3 +61,18 @@ def test_runs_go_on_after_a_stop(spark, tmp_path, monkeypatch):
     assert rejected.player_id == 1 and rejected.violations == ["max_length:club_name"]
     answers = {(r.question, r.club_name): r.value for r in spark.read.parquet(log["2022-03"].answers_path).collect()}
     assert answers["expiring_contracts", "Club"] == 2 and answers["veteran_clubs", "New"] == 1
+
+
+def test_each_month_is_compared_with_the_table_once(spark, tmp_path, monkeypatch):
+    compared, changes = [], CurrentTable.changes
+
+    def recorded(table, updates, number=None, carry=()):
+        compared.append(number)
+        return changes(table, updates, number, carry)
+
+    monkeypatch.setattr(CurrentTable, "changes", recorded)
+    rows = made_rows(spark)
+    runs = refresh.MonthlyRefresh(spark, str(tmp_path / "work"), column_rules(SPECS, rows.columns))
+    runs.run_open_months(rows)
+    assert {r.run_month: tuple(r[1:8]) for r in runs.log().collect()} == WANT
+    assert compared == [2021 * 12 + 12, 2022 * 12 + 1, 2022 * 12 + 3]
